@@ -18,6 +18,7 @@ from crawlframe.functions import (
 )
 from crawlframe.operators.stops import (
     BLOCK_KEY,
+    PageScan,
     before_stop,
     dedup_pages,
     scan_pages,
@@ -35,26 +36,39 @@ def attach_rules(responses: DataFrame, sources: DataFrame) -> DataFrame:
     such as cookies never enter the join; adaptive execution broadcasts the
     rule side when it is small.
     """
-    rules = sources.select("source_id", *[F.col(f"list_rule.{c}").alias(c) for c in RULE_COLUMNS])
-    return responses.join(rules, "source_id", "inner")
+    return responses.join(rule_columns(sources), "source_id", "inner")
 
 
-def accepted_pages(fetches: DataFrame, sources: DataFrame, max_consecutive_failures: int = 1,
+def rule_columns(sources: DataFrame) -> DataFrame:
+    """``source_id`` and the list-rule fields, without the wide config columns."""
+    return sources.select("source_id", *[F.col(f"list_rule.{c}").alias(c) for c in RULE_COLUMNS])
+
+
+def accepted_from_scan(scan: PageScan, stops: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """200 pages strictly before each crawl's stop, from a finished scan.
+
+    The stop page (and the source's list rule, when ``sources`` is given)
+    travel to the page rows through the small per-block directory, so the join
+    keeps the page rows' ``(source_id, round, block)`` partitioning and a
+    large source stays spread over many tasks. With ``sources``, pages of
+    sources missing from it drop out.
+    """
+    directory = stop_directory(scan.blocks, stops)
+    if sources is not None:
+        directory = directory.join(rule_columns(sources), "source_id", "inner")
+    return (scan.pages.join(directory.drop("first_page", "last_page"), BLOCK_KEY, "inner")
+            .filter(F.col("is_ok") & before_stop()))
+
+
+def accepted_pages(fetches: DataFrame, sources: DataFrame | None, max_consecutive_failures: int = 1,
                    block_pages: int | None = None) -> DataFrame:
-    """200 pages strictly before each crawl's stop, with the source's list rule.
+    """200 pages strictly before each crawl's stop, with the source's list rule when given.
 
-    Page rows are shuffled once, on ``(source_id, round, block)``; the stop page
-    and the rule travel to them through the small per-block directory, so the
-    join keeps that partitioning and a large source stays spread out.
-    Responses of sources missing from ``sources`` drop out here.
+    Page rows are shuffled once, on ``(source_id, round, block)``.
     """
     kw = {} if block_pages is None else {"block_pages": block_pages}
     scan = scan_pages(dedup_pages(fetches, **kw), max_consecutive_failures)
-    stops = stops_from_flags(scan.pages)
-    rules = sources.select("source_id", *[F.col(f"list_rule.{c}").alias(c) for c in RULE_COLUMNS])
-    directory = stop_directory(scan.blocks, stops).join(rules, "source_id", "inner")
-    return (scan.pages.join(directory.drop("first_page", "last_page"), BLOCK_KEY, "inner")
-            .filter(F.col("is_ok") & before_stop()))
+    return accepted_from_scan(scan, stops_from_flags(scan.pages), sources)
 
 
 def parse_lists(pages: DataFrame) -> DataFrame:
@@ -214,7 +228,7 @@ def html_links(pages: DataFrame, pattern: str = HREF_PATTERN) -> DataFrame:
 
 
 __all__ = [
-    "attach_rules", "accepted_pages", "parse_lists", "explode_items", "detail_url", "detail_body",
+    "attach_rules", "accepted_pages", "accepted_from_scan", "rule_columns", "parse_lists", "explode_items", "detail_url", "detail_body",
     "with_detail_links", "list_items", "detail_links", "detail_post_bodies", "page_dead_letters",
     "project_items", "items_with_field_rule", "html_links", "resolve_url", "json_string",
 ]
