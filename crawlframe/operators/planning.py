@@ -269,3 +269,45 @@ __all__ = [
     "first_page_url", "dispatch_batch", "task_envelopes", "pages_from_total", "state_in",
     "capped_priority", "variant_member",
 ]
+
+
+# DuckDB statements of the config checks and the dispatch batch.
+SOURCE_VALIDATION_SQL = """
+SELECT source_id, len(errs) = 0 AS valid, errs AS errors FROM (
+  SELECT source_id, list_filter([
+    CASE WHEN request_params.api_url IS NULL OR request_params.api_url = '' THEN 'no_url' END,
+    CASE WHEN NOT (coalesce(contains(request_params.api_url, '{0}'), false)
+                   OR coalesce(len(list_filter(request_params.postdata, lambda p: contains(p.value, '{0}'))) > 0, false))
+         THEN 'no_page_marker' END,
+    CASE WHEN round IS NULL THEN 'no_round' END,
+    CASE WHEN pagination IS NULL OR pagination.step IS NULL OR pagination.step <= 0 THEN 'bad_pagination' END
+  ], lambda x: x IS NOT NULL) AS errs
+  FROM site_configs)
+"""
+
+PENDING_SOURCES_SQL = """
+SELECT source_id, state, priority, round FROM site_configs WHERE state IN (0, -1)
+"""
+
+REQUEST_METHOD_SQL = """
+SELECT source_id, CASE WHEN coalesce(len(request_params.postdata) > 0, false) THEN 'post' ELSE 'get' END AS method
+FROM site_configs
+"""
+
+PAGE_FIELD_LOCATION_SQL = """
+SELECT source_id,
+       CASE WHEN in_url THEN 'url' WHEN len(marked) > 0 THEN 'form' END AS location,
+       CASE WHEN NOT in_url AND len(marked) > 0 THEN marked[1].key END AS field
+FROM (SELECT source_id, coalesce(contains(request_params.api_url, '{0}'), false) AS in_url,
+             coalesce(list_filter(request_params.postdata, lambda p: coalesce(contains(p.value, '{0}'), false)), [])
+               AS marked
+      FROM site_configs)
+"""
+
+DISPATCH_BATCH_SQL = """
+SELECT source_id, rank, priority FROM (
+  SELECT source_id, priority,
+         CAST(row_number() OVER (ORDER BY coalesce(priority, 0) DESC, source_id) AS BIGINT) AS rank
+  FROM site_configs WHERE state IN (0, -1))
+WHERE rank <= 1000
+"""

@@ -216,3 +216,58 @@ __all__ = [
     "with_positions", "require_total_order", "update_where", "change_counts", "delete_where",
     "assign_ids", "sql_query", "first_match_flag",
 ]
+
+
+# DuckDB statements of the record calls as the jobs run them on the task and
+# config tables.
+FIND_RECORDS_SQL = """
+SELECT task_id, status FROM fetch_tasks WHERE status IS DISTINCT FROM 'completed' AND need_headers = true
+"""
+
+WHERE_EQUAL_SQL = """
+SELECT source_id, state, round FROM site_configs WHERE state = 0 AND round = 1
+"""
+
+FIND_ONE_SQL = """
+SELECT task_id, created_at FROM fetch_tasks WHERE status = 'pending' ORDER BY created_at, task_id LIMIT 1
+"""
+
+PAGE_OF_SQL = """
+SELECT task_id, created_at, position FROM (
+  SELECT task_id, created_at, CAST(row_number() OVER (ORDER BY created_at, task_id) AS BIGINT) AS position
+  FROM fetch_tasks)
+WHERE position > 20 AND position <= 70
+"""
+
+COUNT_WHERE_SQL = """
+SELECT CAST(count(*) FILTER (WHERE state IN (0, -1)) AS BIGINT) AS n FROM site_configs
+"""
+
+UPDATE_FIRST_PENDING_SQL = """
+WITH first_pending AS (
+  SELECT task_id FROM fetch_tasks WHERE status = 'pending' ORDER BY created_at, task_id LIMIT 1)
+SELECT t.task_id, CASE WHEN f.task_id IS NOT NULL THEN 'running' ELSE t.status END AS status
+FROM fetch_tasks t LEFT JOIN first_pending f ON f.task_id = t.task_id
+"""
+
+DELETE_WHERE_SQL = """
+SELECT task_id, api_url FROM fetch_tasks WHERE NOT coalesce(api_url = '', false)
+"""
+
+CHANGE_COUNTS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE status = 'pending') AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE status = 'pending' AND status IS DISTINCT FROM 'running') AS BIGINT) AS modified
+FROM fetch_tasks
+"""
+
+ASSIGN_IDS_SQL = """
+WITH base AS (SELECT coalesce(max(capture_id), 0) AS b FROM header_captures),
+n AS (SELECT count(*) AS c FROM fetch_tasks)
+SELECT t.task_id, CAST(base.b + row_number() OVER (ORDER BY t.created_at, t.task_id) AS BIGINT) AS id,
+       CAST(base.b + n.c AS BIGINT) AS last_id
+FROM fetch_tasks t, base, n
+"""
+
+PRIORITY_ABOVE_DUCKDB_SQL = """
+SELECT source_id, priority FROM site_configs WHERE priority > 10
+"""

@@ -248,3 +248,33 @@ __all__ = [
     "result_records", "result_key", "new_results", "saved_tasks", "mark_completed", "latency_report",
     "retry_stats", "with_field_rules", "is_object",
 ]
+
+
+# DuckDB statements of the result reports; the completion time is the jobs'
+# default time stamp.
+LATENCY_REPORT_SQL = """
+SELECT worker_id, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE success) AS BIGINT) AS successes,
+       100.0 * count(*) FILTER (WHERE success) / count(*) AS success_pct,
+       avg(response_time) FILTER (WHERE success) AS mean_time,
+       min(response_time) FILTER (WHERE success) AS min_time,
+       max(response_time) FILTER (WHERE success) AS max_time
+FROM fetch_results GROUP BY worker_id
+"""
+
+RETRY_STATS_SQL = """
+SELECT task_id, CAST(count(*) AS BIGINT) AS attempts, bool_or(coalesce(success, false)) AS succeeded,
+       sum(coalesce(response_time, 0.0)) AS elapsed,
+       first(status_code ORDER BY fetched_epoch DESC, status_code DESC NULLS LAST) AS last_status
+FROM fetch_results WHERE task_id IS NOT NULL AND task_id <> ''
+GROUP BY task_id
+"""
+
+MARK_COMPLETED_SQL = """
+WITH saved AS (SELECT DISTINCT task_id FROM fetch_results WHERE task_id IS NOT NULL AND task_id <> '')
+SELECT t.task_id,
+       CASE WHEN s.task_id IS NOT NULL THEN 'completed' ELSE t.status END AS status,
+       CASE WHEN s.task_id IS NOT NULL THEN TIMESTAMPTZ '2024-04-01 00:00:00+00' ELSE t.completed_at END
+         AS completed_at
+FROM fetch_tasks t LEFT JOIN saved s ON s.task_id = t.task_id
+"""

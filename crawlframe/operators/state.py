@@ -152,3 +152,48 @@ __all__ = [
     "mark_batch_dispatched", "matched_captures", "header_refresh", "latest_headers",
     "stale_sources", "first_links", "PSEUDO_HEADERS", "Window",
 ]
+
+
+# DuckDB statements of the state updates. A message names a source when its
+# body is a JSON object with a source_id member.
+_SENT_SQL = """
+SELECT DISTINCT json_extract_string(body, '$.source_id') AS source_id
+FROM queue_messages
+WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+"""
+
+MARK_QUEUED_SQL = """
+WITH sent AS (
+  SELECT DISTINCT json_extract_string(body, '$.source_id') AS source_id
+  FROM queue_messages
+  WHERE (starts_with(routing_key, 'crawl.list.') OR routing_key = 'list')
+    AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
+SELECT c.source_id, CASE WHEN s.source_id IS NOT NULL THEN 3 ELSE c.state END AS state
+FROM site_configs c LEFT JOIN sent s ON s.source_id = c.source_id
+"""
+
+ADVANCE_ROUND_SQL = """
+WITH o AS (SELECT coalesce(bool_or(state IN (0, 3, -1, 101)), false) AS still_open FROM site_configs)
+SELECT source_id, CASE WHEN o.still_open THEN state ELSE 0 END AS state,
+       CASE WHEN o.still_open THEN round ELSE round + 1 END AS round
+FROM site_configs, o
+"""
+
+DISPATCH_SUMMARY_SQL = """
+WITH p AS (
+  SELECT source_id, row_number() OVER (ORDER BY coalesce(priority, 0) DESC, source_id) - 1 AS num
+  FROM site_configs WHERE state = 0),
+sent AS (""" + _SENT_SQL + """)
+SELECT CAST(p.num // 1000 AS BIGINT) AS batch, CAST(count(*) AS BIGINT) AS attempted,
+       CAST(count(s.source_id) AS BIGINT) AS sent
+FROM p LEFT JOIN sent s ON s.source_id = p.source_id
+GROUP BY p.num // 1000
+"""
+
+STALE_SOURCES_SQL = """
+WITH latest AS (SELECT source_id, max(fetched_at) AS last_fetched_at FROM page_fetches GROUP BY source_id)
+SELECT c.source_id, c.distributed_at, l.last_fetched_at
+FROM site_configs c LEFT JOIN latest l ON l.source_id = c.source_id
+WHERE c.state IN (1, 3) AND c.distributed_at <= TIMESTAMPTZ '2024-03-25 00:00:00+00'
+  AND (l.last_fetched_at IS NULL OR l.last_fetched_at < c.distributed_at)
+"""

@@ -213,3 +213,57 @@ def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFr
                 "stop_reason",
                 "stop_page",
             ))
+
+
+# DuckDB statement of the stop rule with one failure allowed: copies of a page
+# key keep the earliest fetch; a crawl stops at its first repeat (a 200 whose
+# body equals the nearest earlier 200's, the empty string before the first) or
+# failure. Shared by the statements of the stop pages and the statistics.
+_STOP_SCAN_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, round, page
+                               ORDER BY fetched_at, status_code NULLS LAST, body NULLS LAST) AS copy_no
+  FROM page_fetches),
+pages AS (
+  SELECT source_id, round, page, body, coalesce(status_code = 200, false) AS ok,
+         coalesce(md5(body), 'null#' || CAST(page AS VARCHAR)) AS h
+  FROM ranked WHERE copy_no = 1),
+walked AS (
+  SELECT *, row_number() OVER w AS seq,
+         coalesce(last_value(CASE WHEN ok THEN h END IGNORE NULLS)
+                    OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), md5('')) AS prev_h,
+         coalesce(count(*) FILTER (WHERE ok) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS ok_before
+  FROM pages WINDOW w AS (PARTITION BY source_id, round ORDER BY page)),
+flagged AS (SELECT *, ok AND h = prev_h AS is_rep, NOT ok AS is_fail FROM walked),
+crawls AS (
+  SELECT source_id, round, min(page) FILTER (WHERE is_rep OR is_fail) AS stop_page,
+         count(*) AS n_pages, count(*) FILTER (WHERE ok) AS n_ok
+  FROM flagged GROUP BY source_id, round),
+stopped AS (
+  SELECT c.source_id, c.round, c.stop_page,
+         CASE WHEN c.stop_page IS NULL THEN 'exhausted' WHEN f.is_rep THEN 'repeated' ELSE 'failed' END
+           AS stop_reason,
+         CAST(coalesce(f.seq, c.n_pages) AS BIGINT) AS requested,
+         CAST(coalesce(f.ok_before, c.n_ok) AS BIGINT) AS accepted
+  FROM crawls c LEFT JOIN flagged f
+    ON f.source_id = c.source_id AND f.round = c.round AND f.page = c.stop_page)
+"""
+
+CRAWL_STOP_PAGES_SQL = _STOP_SCAN_SQL + """
+SELECT source_id, round, stop_page, stop_reason, requested, accepted FROM stopped
+"""
+
+CRAWL_STATS_SQL = _STOP_SCAN_SQL + """,
+fails AS (
+  SELECT f.source_id, f.round, list(f.page ORDER BY f.page) AS fail, max(f.page) AS last_fail
+  FROM flagged f JOIN stopped s ON s.source_id = f.source_id AND s.round = f.round
+  WHERE NOT f.ok AND (s.stop_page IS NULL OR f.page <= s.stop_page)
+  GROUP BY f.source_id, f.round)
+SELECT s.source_id, s.round, s.requested AS total,
+       CAST(s.accepted + CASE WHEN s.stop_reason = 'repeated' THEN 1 ELSE 0 END AS BIGINT) AS success,
+       coalesce(x.fail, CAST([] AS BIGINT[])) AS fail,
+       CAST(coalesce(x.last_fail, -1) AS BIGINT) AS last_fail,
+       s.stop_reason, s.stop_page
+FROM stopped s LEFT JOIN fails x ON x.source_id = s.source_id AND x.round = s.round
+"""
