@@ -40,15 +40,16 @@ def python_text(v: Column) -> Column:
 
     Strings appear as they are, integers as digits, booleans as ``True`` or
     ``False``, null or a missing value as ``None``; anything else as compact
-    JSON. A JSON ``1.0`` is stored as a decimal and so renders as ``1``.
+    JSON. A JSON ``1.0`` is stored as a decimal and so renders as ``1``. The
+    value is serialised once and the kind read off its first character.
     """
-    kind = F.schema_of_variant(v)
+    text = F.to_json(v)
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("None"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(kind == "BOOLEAN",
-              F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .otherwise(F.to_json(v))
+        F.when(text.isNull() | (text == "null"), F.lit("None"))
+        .when(text.startswith('"'), F.try_variant_get(v, "$", "string"))
+        .when(text == "true", F.lit("True"))
+        .when(text == "false", F.lit("False"))
+        .otherwise(text)
     )
 
 

@@ -93,9 +93,13 @@ def explode_items(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", F.posexplode("items").alias("pos", "item")).drop("items", "doc")
 
 
-def detail_url(item: Column, url_path: Column, params: Column) -> Column:
+def item_members(item: Column) -> Column:
+    """The item as a map of member name to value; null when it is not an object."""
+    return F.try_variant_get(item, "$", "map<string,variant>")
+
+
+def detail_url(members: Column, url_path: Column, params: Column) -> Column:
     """``url_path?k=v&...`` with Python-style values, unescaped; bare path with no params."""
-    members = F.try_variant_get(item, "$", "map<string,variant>")
     pairs = F.transform(
         params,
         lambda p: F.concat(F.coalesce(p["value"], F.lit("None")), F.lit("="),
@@ -105,9 +109,8 @@ def detail_url(item: Column, url_path: Column, params: Column) -> Column:
     return F.when(has_params, F.concat(url_path, F.lit("?"), F.array_join(pairs, "&"))).otherwise(url_path)
 
 
-def detail_body(item: Column, postdata: Column) -> Column:
+def detail_body(members: Column, postdata: Column) -> Column:
     """Compact JSON object of renamed item members, in rule order; missing keys give null."""
-    members = F.try_variant_get(item, "$", "map<string,variant>")
     entries = F.transform(
         postdata,
         lambda p: F.struct(F.coalesce(p["value"], F.lit("None")).alias("name"),
@@ -122,12 +125,17 @@ def posts_details(postdata: Column) -> Column:
 
 
 def with_detail_links(items: DataFrame) -> DataFrame:
-    """Add ``detail_url``, ``detail_body`` and ``detail_key`` (MD5 of whichever is set)."""
+    """Add ``detail_url``, ``detail_body`` and ``detail_key`` (MD5 of whichever is set).
+
+    The item is turned into a member map once per row, in its own column, so
+    the per-pair lambdas only look members up.
+    """
     post = posts_details(F.col("postdata"))
-    out = items.withColumns({
-        "detail_url": F.when(~post, detail_url(F.col("item"), F.col("url_path"), F.col("params"))),
-        "detail_body": F.when(post, detail_body(F.col("item"), F.col("postdata"))),
-    })
+    out = items.withColumn("_members", item_members(F.col("item")))
+    out = out.withColumns({
+        "detail_url": F.when(~post, detail_url(F.col("_members"), F.col("url_path"), F.col("params"))),
+        "detail_body": F.when(post, detail_body(F.col("_members"), F.col("postdata"))),
+    }).drop("_members")
     return out.withColumn("detail_key", F.md5(F.coalesce(F.col("detail_url"), F.col("detail_body"))))
 
 
@@ -150,8 +158,9 @@ def detail_post_bodies(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     """POST bodies for the items of sources whose detail rule posts fields."""
     posting = sources.filter(posts_details(F.col("list_rule.postdata")))
     items = explode_items(parse_lists(accepted_pages(fetches, posting)))
-    return items.select("source_id", "round", "page", "pos",
-                        detail_body(F.col("item"), F.col("postdata")).alias("body"))
+    members = items.withColumn("_members", item_members(F.col("item")))
+    return members.select("source_id", "round", "page", "pos",
+                          detail_body(F.col("_members"), F.col("postdata")).alias("body"))
 
 
 def page_dead_letters(fetches: DataFrame, sources: DataFrame) -> DataFrame:
