@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from crawlframe.functions import json_path
 from crawlframe.operators.records import holds
@@ -21,11 +24,48 @@ METADATA_VERSION = "1.0"
 
 # An object member whose value is the empty string, in compact JSON text.
 # Quotes inside string literals are escaped, so a colon followed by two bare
-# quotes can only be a member separator followed by an empty value; empty
-# strings inside arrays follow '[' or ',' and are never matched.
+# quotes can only be a member separator followed by an empty value.
 _BLANK_MEMBER = ':""'
 
 
+def null_blank_members(text: str) -> str:
+    """Compact JSON text with every empty-string object member outside arrays set to null.
+
+    Members of objects nested in an array keep their empty strings, as do the
+    array's own strings. Number and string text is copied unchanged.
+    """
+    out = []
+    in_lists = 0
+    stack = []
+    i, n = 0, len(text)
+    while i < n:
+        c = text[i]
+        if c == '"':
+            j = i + 1
+            while text[j] != '"':
+                j += 2 if text[j] == "\\" else 1
+            out.append(text[i:j + 1])
+            i = j + 1
+            continue
+        if c in "{[":
+            stack.append(c)
+            in_lists += c == "["
+        elif c in "}]":
+            in_lists -= stack.pop() == "["
+        elif c == ":" and not in_lists and text.startswith('""', i + 1):
+            out.append(":null")
+            i += 3
+            continue
+        out.append(c)
+        i += 1
+    return "".join(out)
+
+
+@F.pandas_udf(StringType())
+def _null_blank_members_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: t if t is None else null_blank_members(t))
+
+
 def decode_payload(text: Column) -> Column:
     """The parsed JSON value of ``text``, else the text as a JSON string, else null."""
     return F.coalesce(F.try_parse_json(text), text.cast("variant"))
@@ -37,19 +77,25 @@ def decode_results(results: DataFrame) -> DataFrame:
 
 
 def blank_to_null_variant(v: Column) -> Column:
-    """Empty-string object members become JSON null at any depth; arrays are left alone.
+    """Empty-string object members become JSON null at any depth of nested objects.
 
-    A top-level empty string becomes SQL null. The value round-trips through
-    compact JSON text, which keeps numbers exact.
+    Arrays are left alone, objects inside them included. A top-level empty
+    string becomes SQL null. The value round-trips through compact JSON text,
+    which keeps numbers exact. Text holding no array is rewritten with one
+    JVM string replace; only values holding both an array and a blank member
+    go through the Arrow-batched scanner, the rest pass it as nulls.
     """
     text = F.to_json(v)
+    blank_member = text.contains(_BLANK_MEMBER)
+    has_list = text.contains("[")
+    scanned = _null_blank_members_udf(F.when(blank_member & has_list, text))
+    replaced = F.replace(text, F.lit(_BLANK_MEMBER), F.lit(":null"))
     is_blank_string = F.schema_of_variant(v) == "STRING"
-    cleaned = F.parse_json(F.replace(text, F.lit(_BLANK_MEMBER), F.lit(":null")))
     top_blank = is_blank_string & (F.try_variant_get(v, "$", "string") == "")
-    return F.when(v.isNull(), F.lit(None).cast("variant")) \
-        .when(top_blank, F.lit(None).cast("variant")) \
-        .when(text.contains('""'), cleaned) \
-        .otherwise(v)
+    return (F.when(v.isNull() | top_blank, F.lit(None).cast("variant"))
+            .when(blank_member & has_list, F.parse_json(scanned))
+            .when(blank_member, F.parse_json(replaced))
+            .otherwise(v))
 
 
 def blank_to_null(results: DataFrame) -> DataFrame:
@@ -144,10 +190,11 @@ def clean_results(results: DataFrame, tasks: DataFrame, now: datetime, host: str
         "_raw": raw,
         "error": F.nullif(F.col("error"), F.lit("")),
     })
-    out = out.withColumn("parsed_data", parsed_data_column(F.col("_raw")))
+    # Fields are picked from the cleaned payload: selectors only walk through
+    # objects, so each picked value is already cleaned as a member would be.
+    out = out.withColumn("data", blank_to_null_variant(F.col("_raw")))
     out = out.withColumns({
-        "data": blank_to_null_variant(F.col("_raw")),
-        "parsed_data": F.transform_values("parsed_data", lambda _, v: blank_to_null_variant(v)),
+        "parsed_data": parsed_data_column(F.col("data")),
         "processed_at": F.lit(now).cast("timestamp"),
         "metadata": metadata_column(host),
     })
