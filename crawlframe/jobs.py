@@ -71,6 +71,11 @@ def new_detail_links(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.new_detail_links(detail_links(spark, folder), _t(spark, folder, "seen_details"))
 
 
+def retired_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links fetched before that their source's stored crawl no longer yields."""
+    return state.retired_links(_t(spark, folder, "seen_details"), detail_links(spark, folder))
+
+
 def nothing_new_stop(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.nothing_new_stop(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"),
                                   _t(spark, folder, "seen_details"))

@@ -189,14 +189,12 @@ def assign_ids(new: DataFrame, existing_ids: DataFrame, order_by: Sequence[str],
     Adds ``id`` and ``last_id`` (the largest id given). ``existing_ids`` has one
     column of ids; ``base`` is 0 when it is empty.
     """
-    base = existing_ids.agg(F.coalesce(F.max(existing_ids.columns[0]), F.lit(0)).cast("long").alias("_base"))
+    base = existing_ids.agg(F.coalesce(F.max(existing_ids.columns[0]), F.lit(0)).cast("long")).scalar()
     numbered = with_positions(new, order_by, "_i")
-    count = numbered.agg(F.max("_i").alias("_count"))
-    # Both sides are single rows.
-    out = numbered.crossJoin(F.broadcast(base)).crossJoin(F.broadcast(count))
-    return (out.withColumn(id_col, F.col("_base") + F.col("_i"))
-            .withColumn("last_id", F.col("_base") + F.col("_count"))
-            .drop("_base", "_i", "_count"))
+    count = numbered.agg(F.max("_i")).scalar()
+    return (numbered.withColumn(id_col, base + F.col("_i"))
+            .withColumn("last_id", base + count)
+            .drop("_i"))
 
 
 def sql_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],

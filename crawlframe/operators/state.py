@@ -55,15 +55,14 @@ def mark_queued(sources: DataFrame, messages: DataFrame) -> DataFrame:
 def advance_round(sources: DataFrame, open_states: Sequence[int] = (0, 3, -1, 101)) -> DataFrame:
     """Reset every state to 0 and add 1 to every round when no source is still open.
 
-    The test is a global aggregate of one row, joined to every source row.
+    The test is a global aggregate, evaluated once as a scalar subquery.
     """
-    any_open = sources.agg(F.coalesce(F.bool_or(state_in(open_states)), F.lit(False)).alias("_open"))
-    joined = sources.crossJoin(F.broadcast(any_open))
-    go = ~F.col("_open")
-    return joined.withColumns({
+    any_open = sources.agg(F.coalesce(F.bool_or(state_in(open_states)), F.lit(False))).scalar()
+    go = ~any_open
+    return sources.withColumns({
         "state": F.when(go, F.lit(0)).otherwise(F.col("state")),
         "round": F.when(go, F.col("round") + 1).otherwise(F.col("round")),
-    }).drop("_open")
+    })
 
 
 def dispatch_summary(sources: DataFrame, messages: DataFrame, batch_size: int = 1000) -> DataFrame:
@@ -147,10 +146,25 @@ def first_links(links: DataFrame, seen: DataFrame) -> DataFrame:
             .select("detail_key", "_first.*"))
 
 
+
+def retired_links(seen: DataFrame, links: DataFrame) -> DataFrame:
+    """Links fetched before that the current crawl of their source no longer yields.
+
+    Only sources whose current crawl yields some link are judged, so a source
+    that failed on its first page does not retire its whole history. Both
+    joins are keyed on ``(source_id, detail_key)`` or ``source_id`` over
+    distinct keys, so no source's links travel to a single task.
+    """
+    current = links.select("source_id", "detail_key").distinct()
+    crawled = current.select("source_id").distinct()
+    return (seen.join(crawled, "source_id", "left_semi")
+            .join(current, ["source_id", "detail_key"], "left_anti")
+            .select("detail_key", "source_id", "detail_url", "first_seen"))
+
 __all__ = [
     "body_source_ids", "mark_dispatched", "mark_queued", "advance_round", "dispatch_summary",
     "mark_batch_dispatched", "matched_captures", "header_refresh", "latest_headers",
-    "stale_sources", "first_links", "PSEUDO_HEADERS", "Window",
+    "stale_sources", "first_links", "retired_links", "PSEUDO_HEADERS", "Window",
 ]
 
 

@@ -154,3 +154,15 @@ def test_manifest_path_of_known_body(spark):
     from crawlframe.sources.archive import archive_path
     now = datetime(2024, 1, 31, tzinfo=timezone.utc)
     assert df.select(archive_path(now)).first()[0] == "2024/01/31/2/s1_aed1dfbc31703955e64806b799b67645.txt"
+
+
+def test_retired_links_match_model(spark, folder):
+    current = {(s, model.md5(url if url is not None else post)) for s, _, _, _, _, url, post
+               in model.detail_links(folder)}
+    crawled = {s for s, _ in current}
+    seen = model.read(folder, "seen_details")
+    want = {(r.detail_key, r.source_id) for r in seen.itertuples(index=False)
+            if r.source_id in crawled and (r.source_id, r.detail_key) not in current}
+    got = [(r.detail_key, r.source_id) for r in jobs.retired_links(spark, folder).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
