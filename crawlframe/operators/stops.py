@@ -54,7 +54,12 @@ def dedup_pages(fetches: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame
     last), then the smallest body. The result is hash-partitioned on
     ``(source_id, round, block)``, the layout the stop scan works in.
     """
-    blocked = with_block(fetches, block_pages).repartition(*BLOCK_KEY)
+    # Rows with a null key belong to no crawl. Filtering them here, on every
+    # key column, gives every branch of a plan the same filters above the
+    # scan, so the page shuffle is computed once and reused by all of them.
+    keyed = with_block(fetches, block_pages).filter(
+        F.col("source_id").isNotNull() & F.col("round").isNotNull() & F.col("block").isNotNull())
+    blocked = keyed.repartition(*BLOCK_KEY)
     order = Window.partitionBy(*BLOCK_KEY, "page").orderBy(
         F.col("fetched_at").asc_nulls_last(),
         F.col("status_code").asc_nulls_last(),

@@ -103,10 +103,10 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     return CrawlRun(spark.read.parquet(links_path), archive, manifest, stats_path, dead)
 
 
-def page_links(fetches: DataFrame, sources: DataFrame) -> DataFrame:
-    """Detail keys of every deduplicated 200 page, with the source's rule (or none)."""
-    pages = dedup_pages(fetches).filter(F.col("status_code").eqNullSafe(200))
-    ruled = pages.select(*BLOCK_KEY, "page", "body").join(rule_columns(sources), "source_id", "left")
+def page_links(pages: DataFrame, sources: DataFrame) -> DataFrame:
+    """Detail keys of every 200 page of a scan, with the source's rule (or none)."""
+    ok = pages.filter(F.col("is_ok")).select(*BLOCK_KEY, "page", "body")
+    ruled = ok.join(rule_columns(sources), "source_id", "left")
     items = explode_items(parse_lists(ruled))
     return with_detail_links(items).select(*BLOCK_KEY, "page", "detail_key")
 
@@ -116,10 +116,11 @@ def nothing_new_stop(fetches: DataFrame, sources: DataFrame, seen: DataFrame) ->
 
     A key is new on a page when it is absent from ``seen`` and this page is the
     first of the crawl to yield it. Pages of sources without a config yield no
-    links, so their first 200 page stops them.
+    links, so their first 200 page stops them. The stored pages are read and
+    deduplicated once; the links come from the same scan.
     """
     scan = scan_pages(dedup_pages(fetches), 1)
-    keys = page_links(fetches, sources).join(seen.select("detail_key"), "detail_key", "left_anti")
+    keys = page_links(scan.pages, sources).join(seen.select("detail_key"), "detail_key", "left_anti")
     first = keys.groupBy("source_id", "round", "detail_key").agg(F.min("page").alias("page"))
     yielding = first.select("source_id", "round", "page").distinct().withColumn("_new", F.lit(True))
     narrow = scan.pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")
@@ -138,7 +139,7 @@ def round_over_round(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     stops = stops_from_flags(scan.pages)
     accepted = accepted_from_scan(scan, stops, sources)
     links = with_detail_links(explode_items(parse_lists(accepted))).select(*LINK_COLUMNS)
-    stored = known.select("source_id", "round").distinct()
+    stored = scan.blocks.select("source_id", "round").distinct()
     return compare(accepted.select("source_id", "round", "page"), links, stored)
 
 
