@@ -115,7 +115,7 @@ def html_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_rules(spark: SparkSession, folder: str) -> DataFrame:
     joined = extract.attach_rules(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
-    return joined.select("source_id", "round", "page", "list_path", "url_path", "params")
+    return joined.select("source_id", "round", "page", "list_path", "url_path")
 
 
 def dead_letters(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
