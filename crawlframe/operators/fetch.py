@@ -140,19 +140,20 @@ def fetch(requests: DataFrame, transport: Transport = http_transport, timeout: f
     schema = StructType(in_fields + [f for f in RESPONSE_FIELDS if f.name not in requests.columns])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [r for pdf in batches for r in _request_rows(pdf)]
-        by_host: dict[str, list[dict]] = {}
-        for r in rows:
-            by_host.setdefault(r.get("host") or "", []).append(r)
+        # One Arrow batch of requests at a time, so a task holds the response
+        # bodies of one batch, not of its whole partition.
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            done = pool.map(lambda rs: _fetch_host(rs, transport, timeout, delay, max_attempts, backoff, ok),
-                            by_host.values())
-            out = [r for chunk in done for r in chunk]
-        frame = pd.DataFrame(out, columns=[f.name for f in schema.fields])
-        for f in schema.fields:
-            if isinstance(f.dataType, (IntegerType, LongType)):
-                frame[f.name] = frame[f.name].astype("Int64")
-        yield frame
+            for pdf in batches:
+                by_host: dict[str, list[dict]] = {}
+                for r in _request_rows(pdf):
+                    by_host.setdefault(r.get("host") or "", []).append(r)
+                done = pool.map(lambda rs: _fetch_host(rs, transport, timeout, delay, max_attempts, backoff, ok),
+                                by_host.values())
+                frame = pd.DataFrame([r for chunk in done for r in chunk], columns=[f.name for f in schema.fields])
+                for f in schema.fields:
+                    if isinstance(f.dataType, (IntegerType, LongType)):
+                        frame[f.name] = frame[f.name].astype("Int64")
+                yield frame
 
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(n, "host").mapInPandas(run, schema)

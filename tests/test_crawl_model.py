@@ -166,3 +166,28 @@ def test_retired_links_match_model(spark, folder):
     got = [(r.detail_key, r.source_id) for r in jobs.retired_links(spark, folder).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+@pytest.mark.parametrize("n, wave, max_pages", [(1, 5, 60), (2, 3, 7)])
+def test_crawl_waves_replay_matches_model(spark, folder, tmp_path, n, wave, max_pages):
+    from crawlframe.plans import fetching
+    stored = model.dedup_pages(model.read(folder, "page_fetches"))
+    want = set()
+    for r in model.read(folder, "site_configs").itertuples(index=False):
+        pag = r.pagination
+        rnd = model._nan_to_none(r.round)
+        if r.request_params["api_url"] is None or rnd is None or pag is None:
+            continue
+        if pag["step"] is None or model._nan_to_none(pag["step"]) is None or pag["step"] <= 0:
+            continue
+        rnd, start, step = int(rnd), int(pag["start"]), int(pag["step"])
+        crawl = [(start + k * step, *stored.get((r.source_id, rnd, start + k * step), (None, None)))
+                 for k in range(max_pages)]
+        w = model.walk(crawl, n)
+        accepted = {p for p, _ in w["accepted"]}
+        for page, status, _ in crawl[:w["requested"]]:
+            want.add((r.source_id, rnd, page, status, page in accepted, page == w["stop_page"]))
+    got = {tuple(x) for x in fetching.crawl_waves_replay(spark, folder, wave_size=wave, max_pages=max_pages, n=n,
+                                                         root=str(tmp_path / "run")).collect()}
+    assert len(want) > 0
+    assert got == want
