@@ -12,11 +12,12 @@ from crawlframe.functions.columns import (
     is_blank,
     json_path,
     json_string,
+    plain_number_text,
     python_text,
     variant_member,
 )
 
 __all__ = [
     "EMPTY_MD5", "compact_json_object", "fill_page", "host_of", "is_blank", "json_path",
-    "json_string", "python_text", "variant_member",
+    "json_string", "plain_number_text", "python_text", "variant_member",
 ]

@@ -85,3 +85,32 @@ def is_blank(s: Column | str) -> Column:
 def fill_page(template: Column, page: Column) -> Column:
     """Replace every ``{0}`` in a template with the page number in decimal."""
     return F.replace(template, F.lit(PAGE_MARKER), page.cast("string"))
+
+
+
+# Spark's text of a double in scientific notation: sign, leading digit,
+# fraction digits and a non-negative exponent.
+_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(\d+)$"
+
+
+def plain_number_text(x: Column | str) -> Column:
+    """A double as decimal text in plain notation, as Python's ``str`` writes it.
+
+    Spark writes ``1.711686583872038E9`` where Python writes
+    ``1711686583.872038``. Exponents 0 to 15 are shifted into place. Other
+    values keep Spark's text.
+    """
+    text = _col(x).cast("string")
+    is_sci = text.rlike(_SCIENTIFIC)
+    sign = F.regexp_extract(text, _SCIENTIFIC, 1)
+    lead = F.regexp_extract(text, _SCIENTIFIC, 2)
+    fraction = F.regexp_extract(text, _SCIENTIFIC, 3)
+    exp = F.regexp_extract(text, _SCIENTIFIC, 4).cast("int")
+    # A whole mantissa is written d.0; that zero is not a digit of the value.
+    fraction = F.when(fraction == "0", F.lit("")).otherwise(fraction)
+    digits = F.concat(lead, fraction)
+    n_frac = F.length(fraction)
+    whole = F.concat(sign, digits, F.repeat(F.lit("0"), F.greatest(exp - n_frac, F.lit(0))), F.lit(".0"))
+    split = F.concat(sign, digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, F.lit(1 << 30)))
+    shifted = F.when(exp >= n_frac, whole).otherwise(split)
+    return F.when(is_sci & (exp <= 15), shifted).otherwise(text)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crawlframe.functions import json_path
+from crawlframe.functions import json_path, plain_number_text
 from crawlframe.operators.records import holds
 
 # Version tag written into every result's metadata.
@@ -231,9 +231,13 @@ def result_records(cleaned: DataFrame) -> DataFrame:
 
 
 def result_key() -> Column:
-    """MD5 of ``task_id|worker_id|fetched_epoch`` (null as empty): a saved result's key."""
+    """MD5 of ``task_id|worker_id|fetched_epoch`` (null as empty): a saved result's key.
+
+    The epoch is written in plain decimal notation, so the key equals one
+    computed from the same values outside Spark.
+    """
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("task_id", "worker_id")]
-    epoch = F.coalesce(F.col("fetched_epoch").cast("string"), F.lit(""))
+    epoch = F.coalesce(plain_number_text("fetched_epoch"), F.lit(""))
     return F.md5(F.concat_ws("|", *parts, epoch))
 
 
