@@ -217,10 +217,15 @@ def capped_priority(priority: Column) -> Column:
     return F.least(F.coalesce(priority, F.lit(0)), F.lit(BROKER_MAX_PRIORITY)).cast("int")
 
 
-def task_envelopes(sources: DataFrame, now: datetime, states: Sequence[int] = (0,)) -> DataFrame:
-    """Queue envelopes for dispatchable sources with a URL, stamped ``now``."""
+def task_envelopes(sources: DataFrame, now: datetime, states: Sequence[int] = (0,),
+                   require_url: bool = True) -> DataFrame:
+    """Queue envelopes for dispatchable sources, stamped ``now``.
+
+    With ``require_url``, sources without an API URL get no envelope.
+    """
     url = _api_url()
-    return (sources.filter(state_in(states) & url.isNotNull() & (url != ""))
+    keep = state_in(states) & (url.isNotNull() & (url != "") if require_url else F.lit(True))
+    return (sources.filter(keep)
             .select(F.col("source_id").alias("task_id"),
                     F.lit(now).cast("timestamp").alias("dispatched_at"),
                     capped_priority(F.col("priority")).alias("priority"),

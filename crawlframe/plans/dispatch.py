@@ -29,7 +29,7 @@ def dispatch_cycle(spark: SparkSession, sources: DataFrame, messages: DataFrame,
     """
     batch = dispatch_batch(sources, n, states=[0]).checkpoint()
     picked = sources.join(batch.select("source_id"), "source_id", "left_semi")
-    task_envelopes(picked, now, states=[0]).write.mode("append").json(os.path.join(root, "outbox"))
+    task_envelopes(picked, now, states=[0], require_url=False).write.mode("append").json(os.path.join(root, "outbox"))
 
     sent = body_source_ids(messages).join(batch.select("source_id"), "source_id", "left_semi").checkpoint()
     updated = mark_batch_dispatched(sources, batch, sent, now)

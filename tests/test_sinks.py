@@ -84,3 +84,38 @@ def test_read_archive_gives_null_for_missing_path(spark, data_dir, scratch_dir):
         for _, body in model.walk(crawl)["accepted"]:
             bodies[f"2024/03/31/{rnd}/{s}_{model.md5(body or '')}.txt"] = body or ""
     assert {k: v for k, v in texts.items() if k in bodies} == bodies
+
+
+def test_dispatch_cycle_marks_sent_batch_sources_once(spark, data_dir, scratch_dir):
+    import json as _json
+    from crawlframe.plans.dispatch import dispatch_cycle
+    folder = os.path.join(data_dir, "sf0.01")
+    now = datetime(2024, 3, 20, tzinfo=timezone.utc)
+    sources = spark.read.parquet(os.path.join(folder, "site_configs.parquet"))
+    messages = spark.read.parquet(os.path.join(folder, "queue_messages.parquet"))
+    pending = sorted(((-(model._nan_to_none(r.priority) or 0), r.source_id)
+                      for r in model.read(folder, "site_configs").itertuples(index=False)
+                      if model._nan_to_none(r.state) == 0))
+    batch = {sid for _, sid in pending[:20]}
+    sent = set()
+    for body in model.read(folder, "queue_messages")["body"]:
+        try:
+            doc = _json.loads(body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and doc.get("source_id") is not None:
+            sent.add(doc["source_id"])
+    out = dispatch_cycle(spark, sources, messages, os.path.join(scratch_dir, "one"), now, n=20)
+    rows = {r.source_id: r for r in out.collect()}
+    assert len(rows) == sources.count()
+    marked = {sid for sid, r in rows.items() if r.state == 1 and r.distributed_at is not None
+              and r.distributed_at.timestamp() == now.timestamp()}
+    assert marked == batch & sent
+    outbox = spark.read.json(os.path.join(scratch_dir, "one", "outbox"))
+    assert {r.task_id for r in outbox.collect()} == batch
+    summary = spark.read.json(os.path.join(scratch_dir, "one", "summary")).first()
+    assert (summary.attempted, summary.sent) == (len(batch), len(batch & sent))
+    again = dispatch_cycle(spark, out, messages, os.path.join(scratch_dir, "two"), now, n=20)
+    second = {r.task_id for r in spark.read.json(os.path.join(scratch_dir, "two", "outbox")).collect()}
+    assert not second & marked
+    assert again.count() == len(rows)
