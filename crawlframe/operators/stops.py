@@ -79,7 +79,8 @@ class PageScan(NamedTuple):
 def scan_pages(pages: DataFrame, max_consecutive_failures: int = 1) -> PageScan:
     """Flag repeats and failure runs on deduplicated, blocked pages.
 
-    Adds ``is_ok``, ``body_md5``, ``is_repeated``, ``is_failed``, ``seq`` (1-based
+    Keeps the page key, ``block``, ``status_code``, ``body`` and ``fetched_at``,
+    and adds ``is_ok``, ``body_md5``, ``is_repeated``, ``is_failed``, ``seq`` (1-based
     position of the page within its crawl) and ``ok_before`` (successful pages
     strictly before it).
     """
@@ -87,6 +88,9 @@ def scan_pages(pages: DataFrame, max_consecutive_failures: int = 1) -> PageScan:
     if n < 1:
         raise ValueError("max_consecutive_failures must be at least 1")
     ok = F.col("is_ok")
+    # Both passes below need exactly these columns, so they read the same
+    # scan and share one page shuffle instead of each reading the pages.
+    pages = pages.select(*BLOCK_KEY, "page", "status_code", "body", "fetched_at")
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("page")
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ import os
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +77,13 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     written before the manifest; rerunning over the same ``root`` appends no
     archive, manifest or dead-letter row twice.
     """
-    dead = write_dead_letters(spark, source_rejects(sources), root)
-
     known = fetches.join(sources.select("source_id"), "source_id", "left_semi")
     scan = scan_pages(dedup_pages(known), max_consecutive_failures)
     pages = scan.pages.checkpoint()
-    scan = PageScan(pages, scan.blocks)
+    # The block directory comes from the checkpointed pages, so no output
+    # below reads the stored responses again.
+    blocks = pages.groupBy(*BLOCK_KEY).agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
+    scan = PageScan(pages, blocks)
     stops = stops_from_flags(pages).checkpoint()
 
     accepted = accepted_from_scan(scan, stops, sources)
@@ -91,15 +93,22 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     stats_path = os.path.join(root, "stats")
     append_new(spark, stats_from_scan(scan, stops), stats_path, list(CRAWL_KEY))
 
-    parsed = parse_lists(accepted)
-    bad_pages = (parsed.filter(F.col("list_error").isNotNull())
-                 .select(F.lit("page").alias("kind"), "source_id", "round", "page",
-                         F.col("list_error").alias("error")))
-    write_dead_letters(spark, bad_pages, root)
-
-    links_path = os.path.join(root, "links")
-    links = with_detail_links(explode_items(parsed)).select(*LINK_COLUMNS)
-    append_new(spark, links, links_path, ["source_id", "round", "page", "pos"])
+    # Bodies are parsed once; the parsed lists serve both the dead letters and
+    # the links, and are dropped when both are written. A lost cached block is
+    # recomputed from the checkpointed pages.
+    parsed = (parse_lists(accepted)
+              .select("source_id", "round", "page", "list_error", "items", "url_path", "params", "postdata")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        bad_pages = (parsed.filter(F.col("list_error").isNotNull())
+                     .select(F.lit("page").alias("kind"), "source_id", "round", "page",
+                             F.col("list_error").alias("error")))
+        dead = write_dead_letters(spark, source_rejects(sources).unionByName(bad_pages), root)
+        links_path = os.path.join(root, "links")
+        links = with_detail_links(explode_items(parsed)).select(*LINK_COLUMNS)
+        append_new(spark, links, links_path, ["source_id", "round", "page", "pos"])
+    finally:
+        parsed.unpersist()
     return CrawlRun(spark.read.parquet(links_path), archive, manifest, stats_path, dead)
 
 

@@ -50,3 +50,27 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark only: {only_a}\nduckdb only: {only_b}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def same_rows(a: Counter, b: Counter) -> bool:
+    """Equal multisets of rows, floats compared with a small tolerance (sums depend on order)."""
+    if a == b:
+        return True
+    left, right = sorted(a.elements(), key=lambda r: repr(_coarse(r))), sorted(b.elements(), key=lambda r: repr(_coarse(r)))
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
