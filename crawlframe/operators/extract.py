@@ -21,6 +21,7 @@ from crawlframe.operators.stops import (
     PageScan,
     before_stop,
     dedup_pages,
+    per_block_side,
     scan_pages,
     stop_directory,
     stops_from_flags,
@@ -56,7 +57,7 @@ def accepted_from_scan(scan: PageScan, stops: DataFrame, sources: DataFrame | No
     directory = stop_directory(scan.blocks, stops)
     if sources is not None:
         directory = directory.join(rule_columns(sources), "source_id", "inner")
-    return (scan.pages.join(directory.drop("first_page", "last_page"), BLOCK_KEY, "inner")
+    return (scan.pages.join(per_block_side(directory.drop("first_page", "last_page")), BLOCK_KEY, "inner")
             .filter(F.col("is_ok") & before_stop()))
 
 

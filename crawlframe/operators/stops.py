@@ -124,7 +124,7 @@ def scan_pages(pages: DataFrame, max_consecutive_failures: int = 1) -> PageScan:
               .withColumn("_carry_last_ok_seq", F.max("_blk_last_ok_seq").over(earlier)))
     carry = blocks.select(*BLOCK_KEY, "_rows_before", "_ok_rows_before", "_carry_h", "_carry_last_ok_seq")
 
-    joined = rows.join(carry, BLOCK_KEY, "inner")
+    joined = rows.join(per_block_side(carry), BLOCK_KEY, "inner")
     seq = F.col("_rows_before") + F.col("_rn")
     last_ok_seq = F.coalesce(F.col("_rows_before") + F.col("_last_ok_rn"), F.col("_carry_last_ok_seq"), F.lit(0))
     prev_h = F.coalesce(F.col("_prev_h"), F.col("_carry_h"), F.lit(EMPTY_MD5))
@@ -176,6 +176,18 @@ def stops_from_flags(flagged: DataFrame, extra_flag: str | None = None) -> DataF
     )
 
 
+def per_block_side(table: DataFrame) -> DataFrame:
+    """Mark a one-row-per-block table as the hash-built side of its join with page rows.
+
+    The page rows are already hash-partitioned on the block key, so the join
+    shuffles only this small table. The hint also keeps adaptive execution
+    from broadcasting the page rows, bodies included, when a small run makes
+    them look small; the per-block table is not broadcast either, as its size
+    grows with the number of crawls.
+    """
+    return table.hint("shuffle_hash")
+
+
 def stop_directory(blocks: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per block carrying its crawl's stop page, for a co-partitioned join."""
     return blocks.join(stops.select(*CRAWL_KEY, "stop_page", "stop_reason"), CRAWL_KEY, "inner")
@@ -208,7 +220,7 @@ def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFr
     scan = scan_pages(dedup_pages(fetches), max_consecutive_failures)
     stops = stops_from_flags(scan.pages)
     failures = (scan.pages.filter(~F.col("is_ok")).select(*BLOCK_KEY, "page")
-                .join(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page"), BLOCK_KEY)
+                .join(per_block_side(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page")), BLOCK_KEY)
                 .filter(upto_stop())
                 .groupBy(*CRAWL_KEY)
                 .agg(F.sort_array(F.collect_list("page")).alias("fail"), F.max("page").alias("_last_fail")))

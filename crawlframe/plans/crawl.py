@@ -32,6 +32,7 @@ from crawlframe.operators.stops import (
     CRAWL_KEY,
     PageScan,
     dedup_pages,
+    per_block_side,
     scan_pages,
     stop_directory,
     stops_from_flags,
@@ -54,7 +55,7 @@ class CrawlRun:
 def stats_from_scan(scan: PageScan, stops: DataFrame) -> DataFrame:
     """Crawl statistics per source and round from a finished scan (see ``crawl_stats``)."""
     failures = (scan.pages.filter(~F.col("is_ok")).select(*BLOCK_KEY, "page")
-                .join(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page"), BLOCK_KEY)
+                .join(per_block_side(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page")), BLOCK_KEY)
                 .filter(upto_stop())
                 .groupBy(*CRAWL_KEY)
                 .agg(F.sort_array(F.collect_list("page")).alias("fail"), F.max("page").alias("_last_fail")))
