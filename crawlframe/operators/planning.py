@@ -127,11 +127,18 @@ def default_headers(sources: DataFrame, user_agent: str) -> DataFrame:
 
 
 def state_in(states: Sequence[int]) -> Column:
-    return F.coalesce(F.col("state").isin(list(states)), F.lit(False))
+    """True where ``state`` is one of ``states``; false, not null, for a missing state."""
+    return F.coalesce(state_filter(states), F.lit(False))
+
+
+def state_filter(states: Sequence[int]) -> Column:
+    """The membership test for filters: a missing state drops the row, and the
+    bare ``IN`` reaches the Parquet scan as a pushed filter."""
+    return F.col("state").isin(list(states))
 
 
 def pending_sources(sources: DataFrame, states: Sequence[int] = (0, -1)) -> DataFrame:
-    return sources.filter(state_in(states)).select("source_id", "state", "priority", "round")
+    return sources.filter(state_filter(states)).select("source_id", "state", "priority", "round")
 
 
 def expand_pages(sources: DataFrame, max_pages: int) -> DataFrame:
@@ -198,7 +205,7 @@ def dispatch_batch(sources: DataFrame, n: int = 1000, states: Sequence[int] = (0
     The limit is taken with a top-k sort, so at most ``n`` rows ever meet in
     one task for the ranking.
     """
-    top = (sources.filter(state_in(states)).select("source_id", "priority")
+    top = (sources.filter(state_filter(states)).select("source_id", "priority")
            .orderBy(*priority_order()).limit(n))
     rank = F.row_number().over(Window.orderBy(*priority_order()))
     return top.select("source_id", rank.cast("long").alias("rank"), "priority")
@@ -224,7 +231,7 @@ def task_envelopes(sources: DataFrame, now: datetime, states: Sequence[int] = (0
     With ``require_url``, sources without an API URL get no envelope.
     """
     url = _api_url()
-    keep = state_in(states) & (url.isNotNull() & (url != "") if require_url else F.lit(True))
+    keep = state_filter(states) & (url.isNotNull() & (url != "") if require_url else F.lit(True))
     return (sources.filter(keep)
             .select(F.col("source_id").alias("task_id"),
                     F.lit(now).cast("timestamp").alias("dispatched_at"),

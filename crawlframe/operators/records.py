@@ -43,7 +43,9 @@ def holds(where: Column) -> Column:
 
 
 def find_records(df: DataFrame, predicates: Sequence[Predicate], columns: Sequence[str] | None = None) -> DataFrame:
-    out = df.filter(holds(conjunction(predicates)))
+    # A filter drops rows whose predicate is null, so the bare predicate is
+    # used and can be pushed down to the scan.
+    out = df.filter(conjunction(predicates))
     return out.select(*columns) if columns else out
 
 
@@ -51,14 +53,14 @@ def where_equal(df: DataFrame, condition: Mapping[str, Any] | None = None) -> Da
     """Rows whose columns equal every given value; an empty condition keeps all rows."""
     if not condition:
         return df
-    return df.filter(holds(conjunction([(k, "=", v) for k, v in condition.items()])))
+    return df.filter(conjunction([(k, "=", v) for k, v in condition.items()]))
 
 
 def find_one(df: DataFrame, where: Column, order_by: Sequence[Column]) -> DataFrame:
     """The first matching row under ``order_by``, or no row."""
     if not order_by:
         raise ValueError("find_one needs an order")
-    return df.filter(holds(where)).orderBy(*order_by).limit(1)
+    return df.filter(where).orderBy(*order_by).limit(1)
 
 
 def count_where(df: DataFrame, where: Column | None = None) -> DataFrame:
@@ -130,7 +132,7 @@ def _assignments(values: Mapping[str, Any]) -> dict[str, Column]:
 
 def first_match_flag(df: DataFrame, where: Column, order_by: Sequence[str]) -> DataFrame:
     """Add ``_selected``: true on the first row matching ``where`` under a total order."""
-    first = (df.filter(holds(where)).orderBy(*_order_columns(order_by)).limit(1)
+    first = (df.filter(where).orderBy(*_order_columns(order_by)).limit(1)
              .select(*[F.col(k).alias(f"_k_{k}") for k in order_by]))
     cond = None
     for k in order_by:

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.operators.planning import first_page_url, priority_order, state_in
+from crawlframe.operators.planning import first_page_url, priority_order, state_filter, state_in
 from crawlframe.operators.records import with_positions
 from crawlframe.operators.results import is_object
 
@@ -67,7 +67,7 @@ def advance_round(sources: DataFrame, open_states: Sequence[int] = (0, 3, -1, 10
 
 def dispatch_summary(sources: DataFrame, messages: DataFrame, batch_size: int = 1000) -> DataFrame:
     """Attempted and sent counts per batch of ``batch_size`` pending sources in priority order."""
-    pending = sources.filter(state_in([0])).select("source_id", "priority")
+    pending = sources.filter(state_filter([0])).select("source_id", "priority")
     numbered = with_positions(pending, priority_order(), "_pos")
     sent = body_source_ids(messages).withColumn("_sent", F.lit(True))
     batched = numbered.join(sent, "source_id", "left").withColumn(
@@ -126,7 +126,7 @@ def stale_sources(sources: DataFrame, fetches: DataFrame, now: datetime,
     it, so fetches are reduced to one row per source (map-side) before the join.
     """
     cutoff = F.lit(now - age).cast("timestamp")
-    old = sources.filter(state_in([1, 3]) & (F.col("distributed_at") <= cutoff)) \
+    old = sources.filter(state_filter([1, 3]) & (F.col("distributed_at") <= cutoff)) \
         .select("source_id", "distributed_at")
     latest = fetches.groupBy("source_id").agg(F.max("fetched_at").alias("last_fetched_at"))
     out = old.join(latest, "source_id", "left")
