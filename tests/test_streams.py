@@ -26,13 +26,27 @@ def stage(data_dir: str, table: str, folder: str, parts: int, upto: int | None =
 def test_crawl_tracking_equals_batch_stats_after_restart(spark, data_dir, scratch_dir):
     source = os.path.join(scratch_dir, "pages")
     root = os.path.join(scratch_dir, "tracking")
+    configs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "site_configs.parquet"))
     stage(data_dir, "page_fetches", source, parts=4, upto=2)
-    streams.crawl_tracking_stream(spark, source, root)
+    streams.crawl_tracking_stream(spark, source, root, configs)
     stage(data_dir, "page_fetches", source, parts=4)
-    got = streams.crawl_tracking_stream(spark, source, root)
+    got = streams.crawl_tracking_stream(spark, source, root, configs)
     want = jobs.crawl_stats(spark, os.path.join(data_dir, "sf0.01"), 1).drop("fail")
     assert got.columns == want.columns
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    updates = spark.read.parquet(os.path.join(root, "crawl_state"))
+    last = updates.groupBy("source_id", "round").agg(F.max_by("held_pages", "version").alias("held"))
+    held = sum(r.held for r in last.collect())
+    pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "page_fetches.parquet")).count()
+    assert held < pages / 4, (held, pages)
+
+
+def test_crawl_tracking_without_configs_equals_batch_stats(spark, data_dir, scratch_dir):
+    source = os.path.join(scratch_dir, "pages")
+    stage(data_dir, "page_fetches", source, parts=3)
+    got = streams.crawl_tracking_stream(spark, source, os.path.join(scratch_dir, "tracking"))
+    want = jobs.crawl_stats(spark, os.path.join(data_dir, "sf0.01"), 1).drop("fail")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 
 def test_record_stream_read_resumes_without_loss_or_repeat(spark, data_dir, scratch_dir):
@@ -92,12 +106,37 @@ def test_result_stream_equals_batch_processing(spark, data_dir, scratch_dir):
     assert done == want
 
 
+def crawl_of(pages: dict) -> dict:
+    crawl = streams.new_crawl(None, None)
+    crawl["pending"] = {str(p): c for p, c in pages.items()}
+    return crawl
+
+
 @pytest.mark.parametrize("pages, want", [
-    ({1: ["t1", 200, "a"], 2: ["t2", 200, "b"], 3: ["t3", 200, "b"]}, ("repeated", 3, 3, 3, -1)),
-    ({1: ["t1", 200, "a"], 2: ["t2", None, None], 3: ["t3", 200, "c"]}, ("failed", 2, 2, 1, 2)),
-    ({0: ["t1", 200, "d41d8cd98f00b204e9800998ecf8427e"]}, ("repeated", 0, 1, 1, -1)),
-    ({0: ["t1", 200, None], 1: ["t2", 200, None]}, ("exhausted", None, 2, 2, -1)),
+    ({1: [1, 200, "a"], 2: [2, 200, "b"], 3: [3, 200, "b"]}, ("repeated", 3, 3, 3, -1)),
+    ({1: [1, 200, "a"], 2: [2, None, None], 3: [3, 200, "c"]}, ("failed", 2, 2, 1, 2)),
+    ({0: [1, 200, "d41d8cd98f00b204e9800998ecf8427e"]}, ("repeated", 0, 1, 1, -1)),
+    ({0: [1, 200, None], 1: [2, 200, None]}, ("exhausted", None, 2, 2, -1)),
 ])
 def test_crawl_summary_rules(pages, want):
-    s = streams.crawl_summary(pages)
+    s = streams.crawl_summary(crawl_of(pages))
     assert (s["stop_reason"], s["stop_page"], s["total"], s["success"], s["last_fail"]) == want
+
+
+def test_folding_keeps_only_pages_after_the_final_prefix():
+    crawl = streams.new_crawl(0, 10)
+    crawl["pending"] = {"0": [100, 200, "a"], "10": [200, 200, "b"], "30": [150, 200, "d"], "20": [900, 200, "c"]}
+    before = streams.crawl_summary(crawl)
+    streams.fold_final_pages(crawl, watermark_ms=500)
+    assert sorted(crawl["pending"], key=int) == ["20", "30"]
+    assert crawl["next"] == 20 and crawl["total"] == 2
+    assert streams.crawl_summary(crawl) == before
+    streams.fold_final_pages(crawl, watermark_ms=1000)
+    assert crawl["pending"] == {} and streams.crawl_summary(crawl) == before
+
+
+def test_folding_drops_everything_after_a_stop():
+    crawl = streams.new_crawl(1, 1)
+    crawl["pending"] = {"1": [1, 200, "a"], "2": [2, 404, None], "3": [3, 200, "c"], "4": [9, 200, "d"]}
+    streams.fold_final_pages(crawl, watermark_ms=5)
+    assert crawl["stop"] == [2, "failed"] and crawl["pending"] == {}
