@@ -122,8 +122,16 @@ def crawl_waves_replay(spark: SparkSession, folder: str, wave_size: int = 5, max
                        n: int = 1, root: str | None = None) -> DataFrame:
     """The wave crawl with stored responses (one per page key) as the transport."""
     sources = read_table(spark, folder, "site_configs")
-    stored = dedup_pages(read_table(spark, folder, "page_fetches")).select(
-        "source_id", "round", "page", "status_code", "body").checkpoint()
+    # Only pages a crawl can request are kept: those on the source's page
+    # sequence within its first max_pages. Every wave then searches this
+    # bounded table instead of all stored responses.
+    paging = sources.select("source_id", F.col("pagination.start").alias("_start"),
+                            F.col("pagination.step").alias("_step"))
+    offset = F.col("page") - F.col("_start")
+    reachable = ((F.col("_step") > 0) & (offset >= 0) & (offset % F.col("_step") == 0)
+                 & (offset < F.col("_step") * F.lit(max_pages)))
+    stored = (dedup_pages(read_table(spark, folder, "page_fetches")).join(paging, "source_id", "inner")
+              .filter(reachable).select("source_id", "round", "page", "status_code", "body").checkpoint())
     out = root or run_folder(spark, "wave_crawl")
     return crawl_in_waves(spark, sources, stored_responder(stored), out, wave_size, max_pages, n)
 
