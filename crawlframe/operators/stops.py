@@ -211,14 +211,12 @@ def crawl_stop_pages(fetches: DataFrame, max_consecutive_failures: int = 1) -> D
     return stops_from_flags(scan.pages)
 
 
-def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFrame:
-    """Totals, successes, failed pages and the stop per source and round.
+def stats_from_scan(scan: PageScan, stops: DataFrame) -> DataFrame:
+    """Totals, successes, failed pages and the stop per source and round, from a finished scan.
 
     ``success`` counts requested 200 pages, so a repeat stop page counts;
     ``fail`` lists the requested non-200 pages in ascending order.
     """
-    scan = scan_pages(dedup_pages(fetches), max_consecutive_failures)
-    stops = stops_from_flags(scan.pages)
     failures = (scan.pages.filter(~F.col("is_ok")).select(*BLOCK_KEY, "page")
                 .join(per_block_side(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page")), BLOCK_KEY)
                 .filter(upto_stop())
@@ -228,7 +226,8 @@ def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFr
             .select(
                 *CRAWL_KEY,
                 F.col("requested").alias("total"),
-                (F.col("accepted") + F.when(F.col("stop_reason") == "repeated", 1).otherwise(0)).alias("success"),
+                (F.col("accepted") + F.when(F.col("stop_reason") == "repeated", 1).otherwise(0))
+                .cast("long").alias("success"),
                 F.coalesce(F.col("fail"), F.array().cast("array<bigint>")).alias("fail"),
                 F.coalesce(F.col("_last_fail"), F.lit(-1).cast("bigint")).alias("last_fail"),
                 "stop_reason",
@@ -236,6 +235,12 @@ def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFr
             ))
 
 
+def crawl_stats(fetches: DataFrame, max_consecutive_failures: int = 1) -> DataFrame:
+    """Statistics per source and round of the stored crawl (see :func:`stats_from_scan`)."""
+    scan = scan_pages(dedup_pages(fetches), max_consecutive_failures)
+    return stats_from_scan(scan, stops_from_flags(scan.pages))
+
+
 # DuckDB statement of the stop rule with one failure allowed: copies of a page
 # key keep the earliest fetch; a crawl stops at its first repeat (a 200 whose
 # body equals the nearest earlier 200's, the empty string before the first) or

@@ -32,11 +32,9 @@ from crawlframe.operators.stops import (
     CRAWL_KEY,
     PageScan,
     dedup_pages,
-    per_block_side,
     scan_pages,
-    stop_directory,
+    stats_from_scan,
     stops_from_flags,
-    upto_stop,
 )
 from crawlframe.sources.archive import append_new, write_archive, write_dead_letters, write_manifest
 
@@ -52,23 +50,6 @@ class CrawlRun:
     dead_letters: str
 
 
-def stats_from_scan(scan: PageScan, stops: DataFrame) -> DataFrame:
-    """Crawl statistics per source and round from a finished scan (see ``crawl_stats``)."""
-    failures = (scan.pages.filter(~F.col("is_ok")).select(*BLOCK_KEY, "page")
-                .join(per_block_side(stop_directory(scan.blocks, stops).select(*BLOCK_KEY, "stop_page")), BLOCK_KEY)
-                .filter(upto_stop())
-                .groupBy(*CRAWL_KEY)
-                .agg(F.sort_array(F.collect_list("page")).alias("fail"), F.max("page").alias("_last_fail")))
-    return (stops.join(failures, CRAWL_KEY, "left")
-            .select(*CRAWL_KEY,
-                    F.col("requested").alias("total"),
-                    (F.col("accepted") + F.when(F.col("stop_reason") == "repeated", 1).otherwise(0))
-                    .cast("long").alias("success"),
-                    F.coalesce(F.col("fail"), F.array().cast("array<bigint>")).alias("fail"),
-                    F.coalesce(F.col("_last_fail"), F.lit(-1).cast("bigint")).alias("last_fail"),
-                    "stop_reason", "stop_page"))
-
-
 def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFrame, root: str, now: datetime,
                       max_consecutive_failures: int = 1) -> CrawlRun:
     """Replay a list crawl over stored responses, writing every output under ``root``.
@@ -158,5 +139,5 @@ def new_detail_links(links: DataFrame, seen: DataFrame) -> DataFrame:
                                            "detail_url", "detail_body")
 
 
-__all__ = ["CrawlRun", "list_crawl_replay", "stats_from_scan", "nothing_new_stop", "round_over_round",
+__all__ = ["CrawlRun", "list_crawl_replay", "nothing_new_stop", "round_over_round",
            "new_detail_links", "page_links"]
