@@ -33,6 +33,16 @@ DEFAULT_HOST = "crawlframe"
 # User-Agent sent with the standard request headers.
 DEFAULT_USER_AGENT = "Mozilla/5.0 (compatible; crawlframe/1.0)"
 
+# DuckDB statement of default_headers with the default User-Agent: standard
+# headers where need_headers is true, an empty map otherwise.
+DEFAULT_HEADERS_SQL = f"""
+SELECT source_id,
+       CASE WHEN coalesce(need_headers, false)
+            THEN MAP {{'User-Agent': '{DEFAULT_USER_AGENT}', 'Accept': 'application/json, text/plain, */*'}}
+            ELSE map([]::VARCHAR[], []::VARCHAR[]) END AS headers
+FROM site_configs
+"""
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)

@@ -211,3 +211,31 @@ FROM site_configs c LEFT JOIN latest l ON l.source_id = c.source_id
 WHERE c.state IN (1, 3) AND c.distributed_at <= TIMESTAMPTZ '2024-03-25 00:00:00+00'
   AND (l.last_fetched_at IS NULL OR l.last_fetched_at < c.distributed_at)
 """
+
+# DuckDB statements of capture matching and header refresh: a capture matches
+# a source when its landing page and request URL equal the source's landing
+# page and first-page URL; the latest match per source replaces its headers.
+_MATCHED_SQL = """
+WITH keys AS (
+  SELECT source_id, landing_url,
+         replace(request_params.api_url, '{0}', CAST(pagination.start AS VARCHAR)) AS first_url
+  FROM site_configs)
+SELECT c.capture_id, k.source_id, c.captured_at,
+       map_from_entries(list_filter(map_entries(c.headers),
+                                    lambda e: e.key NOT IN (':authority', ':method', ':path', ':scheme'))) AS headers
+FROM header_captures c JOIN keys k ON c.landing_url = k.landing_url AND c.request_url = k.first_url
+"""
+
+MATCHED_CAPTURES_SQL = _MATCHED_SQL
+
+HEADER_REFRESH_SQL = """
+WITH matched AS (""" + _MATCHED_SQL + """),
+latest AS (
+  SELECT source_id, headers FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY captured_at DESC, capture_id DESC) AS rn
+    FROM matched) WHERE rn = 1)
+SELECT s.source_id,
+       CASE WHEN l.source_id IS NOT NULL THEN l.headers ELSE s.request_params.headers END AS headers,
+       l.source_id IS NOT NULL AS refreshed
+FROM site_configs s LEFT JOIN latest l ON l.source_id = s.source_id
+"""
