@@ -323,3 +323,54 @@ SELECT source_id, rank, priority FROM (
   FROM site_configs WHERE state IN (0, -1))
 WHERE rank <= 1000
 """
+
+
+# DuckDB statement of the task envelopes for pending sources (state 0) with an
+# API URL, stamped with the jobs' default time: priority capped at the broker's
+# limit, body the compact JSON of five fields in order, nulls written as null.
+TASK_ENVELOPES_SQL = """
+SELECT source_id AS task_id, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS dispatched_at,
+       CAST(least(coalesce(priority, 0), 10) AS INTEGER) AS priority,
+       CAST(json_object('source_id', source_id, 'round', "round", 'api_url', request_params.api_url,
+                        'list_path', list_rule.list_path, 'url_path', list_rule.url_path) AS VARCHAR) AS body
+FROM site_configs
+WHERE state = 0 AND request_params.api_url IS NOT NULL AND request_params.api_url <> ''
+"""
+
+
+# DuckDB statement of the first five page requests of every valid source: the
+# page goes into the URL when it holds the marker, else into the first form
+# value holding it; the first page takes the index URL or form when set.
+PAGE_REQUESTS_SQL = """
+WITH valid AS (
+  SELECT * FROM site_configs
+  WHERE request_params.api_url IS NOT NULL AND request_params.api_url <> ''
+    AND (contains(request_params.api_url, '{0}')
+         OR coalesce(list_bool_or(list_transform(request_params.postdata,
+                                                 lambda p: coalesce(contains(p.value, '{0}'), false))), false))
+    AND "round" IS NOT NULL AND pagination IS NOT NULL AND pagination.step > 0),
+expanded AS (
+  SELECT v.*, t.k, v.pagination.start + t.k * v.pagination.step AS page,
+         contains(v.request_params.api_url, '{0}') AS in_url,
+         list_position(list_transform(v.request_params.postdata,
+                                      lambda p: coalesce(contains(p.value, '{0}'), false)), true) AS marked
+  FROM valid v CROSS JOIN range(5) AS t(k)),
+rendered AS (
+  SELECT source_id, "round", page, k, request_params,
+         CASE WHEN k = 0 AND coalesce(request_params.index_api_url <> '', false) THEN request_params.index_api_url
+              WHEN in_url THEN replace(request_params.api_url, '{0}', CAST(page AS VARCHAR))
+              ELSE request_params.api_url END AS url,
+         CASE WHEN k = 0 AND coalesce(len(request_params.index_postdata) > 0, false) THEN request_params.index_postdata
+              WHEN NOT in_url AND marked IS NOT NULL THEN
+                list_transform(request_params.postdata, lambda p, i: {'key': p.key, 'value':
+                  CASE WHEN i = marked THEN replace(p.value, '{0}', CAST(page AS VARCHAR)) ELSE p.value END})
+              ELSE request_params.postdata END AS postdata
+  FROM expanded)
+SELECT source_id, "round", page,
+       nullif(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?(\[[^\]]*\]|[^:/?#]*)', 1)), '')
+         AS host,
+       CASE WHEN coalesce(len(postdata) > 0, false) THEN 'post' ELSE 'get' END AS method,
+       url, postdata,
+       coalesce(request_params.headers, map([]::VARCHAR[], []::VARCHAR[])) AS headers
+FROM rendered
+"""

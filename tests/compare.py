@@ -23,12 +23,13 @@ def norm(v: Any) -> Any:
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if hasattr(v, "asDict"):
+        # A nested struct compares field by field, as DuckDB returns structs as dicts.
+        return norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
