@@ -341,7 +341,7 @@ WHERE state = 0 AND request_params.api_url IS NOT NULL AND request_params.api_ur
 # DuckDB statement of the first five page requests of every valid source: the
 # page goes into the URL when it holds the marker, else into the first form
 # value holding it; the first page takes the index URL or form when set.
-PAGE_REQUESTS_SQL = """
+PAGE_REQUESTS_SQL = r"""
 WITH valid AS (
   SELECT * FROM site_configs
   WHERE request_params.api_url IS NOT NULL AND request_params.api_url <> ''
