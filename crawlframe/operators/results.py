@@ -329,3 +329,10 @@ SELECT t.task_id,
          AS completed_at
 FROM fetch_tasks t LEFT JOIN saved s ON s.task_id = t.task_id
 """
+
+# DuckDB statement of the metadata stamp with the jobs' default time and host.
+STAMP_METADATA_SQL = """
+SELECT task_id, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_at, '1.0' AS version, 'crawlframe' AS host,
+       coalesce(response_time, 0.0) AS duration
+FROM fetch_results
+"""

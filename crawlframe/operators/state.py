@@ -239,3 +239,11 @@ SELECT s.source_id,
        l.source_id IS NOT NULL AS refreshed
 FROM site_configs s LEFT JOIN latest l ON l.source_id = s.source_id
 """
+
+MARK_DISPATCHED_SQL = """
+WITH sent AS (""" + _SENT_SQL + """)
+SELECT c.source_id, CASE WHEN s.source_id IS NOT NULL THEN 1 ELSE c.state END AS state,
+       CASE WHEN s.source_id IS NOT NULL THEN TIMESTAMPTZ '2024-04-01 00:00:00+00' ELSE c.distributed_at END
+         AS distributed_at
+FROM site_configs c LEFT JOIN sent s ON s.source_id = c.source_id
+"""
