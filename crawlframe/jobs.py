@@ -5,7 +5,7 @@ or folder per table, named after it) and returns a DataFrame. Jobs that store
 results write them under a fresh folder inside the shared folder named by
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 
-Jobs stamp rows with ``REFERENCE_TIME`` unless given ``now``, so reruns over
+Jobs stamp rows with ``DEFAULT_NOW`` unless given ``now``, so reruns over
 the same tables give the same rows; a scheduler passes the run time instead.
 """
 
@@ -25,7 +25,7 @@ from crawlframe.sources import archive, configs, files
 from crawlframe.tables import read_table
 
 # Default time stamp of jobs: the end of the stored crawl month, in UTC.
-REFERENCE_TIME = datetime(2024, 4, 1, tzinfo=timezone.utc)
+DEFAULT_NOW = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 # Host name written into result metadata by default.
 DEFAULT_HOST = "crawlframe"
@@ -49,7 +49,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _now(now: datetime | None) -> datetime:
-    return now or REFERENCE_TIME
+    return now or DEFAULT_NOW
 
 
 # --- list crawl -------------------------------------------------------------

@@ -150,7 +150,7 @@ def first_links(links: DataFrame, seen: DataFrame) -> DataFrame:
 def retired_links(seen: DataFrame, links: DataFrame) -> DataFrame:
     """Links fetched before that the current crawl of their source no longer yields.
 
-    Only sources whose current crawl yields some link are judged, so a source
+    Only sources whose current crawl yields some link are considered, so a source
     that failed on its first page does not retire its whole history. Both
     joins are keyed on ``(source_id, detail_key)`` or ``source_id`` over
     distinct keys, so no source's links travel to a single task.

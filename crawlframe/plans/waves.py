@@ -50,7 +50,7 @@ def wave_requests(live: DataFrame, wave_size: int, max_pages: int) -> DataFrame:
             .withColumn("page", F.col("start") + F.col("k") * F.col("step")))
 
 
-def judge_wave(wave: DataFrame, n: int) -> DataFrame:
+def flag_wave(wave: DataFrame, n: int) -> DataFrame:
     """Flag repeats and failure runs inside one wave, continuing the carried state."""
     w = Window.partitionBy("source_id", "round").orderBy("k")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -86,14 +86,14 @@ def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder,
         wave_no += 1
         requests = wave_requests(live, wave_size, max_pages)
         responses = respond(requests).select("source_id", "round", "page", "status_code", "body")
-        wave = judge_wave(requests.join(responses, ["source_id", "round", "page"], "left"), n)
+        wave = flag_wave(requests.join(responses, ["source_id", "round", "page"], "left"), n)
         stop_k = wave.groupBy("source_id", "round").agg(
             F.min(F.when(F.col("_rep") | F.col("_fail"), F.col("k"))).alias("_stop_k"),
             F.max("k").alias("_last_k"),
             F.max_by("_h", F.when(F.col("_ok"), F.col("k"))).alias("_last_ok_h"),
             F.max_by("_run", F.col("k")).alias("_end_run"))
-        judged = wave.join(stop_k, ["source_id", "round"]).checkpoint()
-        kept = judged.filter(F.col("_stop_k").isNull() | (F.col("k") <= F.col("_stop_k")))
+        flagged_wave = wave.join(stop_k, ["source_id", "round"]).checkpoint()
+        kept = flagged_wave.filter(F.col("_stop_k").isNull() | (F.col("k") <= F.col("_stop_k")))
         (kept.select("source_id", "round", "page", F.col("status_code").cast("int").alias("status_code"),
                      (F.col("_ok") & ~F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False))).alias("accepted"),
                      F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False)).alias("is_stop"),
@@ -122,4 +122,4 @@ def stored_responder(stored: DataFrame) -> Responder:
     return respond
 
 
-__all__ = ["crawl_in_waves", "stored_responder", "initial_state", "wave_requests", "judge_wave", "Responder"]
+__all__ = ["crawl_in_waves", "stored_responder", "initial_state", "wave_requests", "flag_wave", "Responder"]

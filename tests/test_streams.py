@@ -92,10 +92,10 @@ def test_result_stream_equals_batch_processing(spark, data_dir, scratch_dir):
     root = os.path.join(scratch_dir, "result_stream")
     stage(data_dir, "fetch_results", source, parts=3)
     tasks = spark.read.parquet(os.path.join(folder, "fetch_tasks.parquet"))
-    stored, finished = streams.result_stream(spark, source, tasks, root, jobs.REFERENCE_TIME, jobs.DEFAULT_HOST)
-    stored, finished = streams.result_stream(spark, source, tasks, root, jobs.REFERENCE_TIME, jobs.DEFAULT_HOST)
+    stored, finished = streams.result_stream(spark, source, tasks, root, jobs.DEFAULT_NOW, jobs.DEFAULT_HOST)
+    stored, finished = streams.result_stream(spark, source, tasks, root, jobs.DEFAULT_NOW, jobs.DEFAULT_HOST)
     fetch = spark.read.parquet(os.path.join(folder, "fetch_results.parquet"))
-    batch = results.result_processing(fetch, tasks, jobs.REFERENCE_TIME, jobs.DEFAULT_HOST)
+    batch = results.result_processing(fetch, tasks, jobs.DEFAULT_NOW, jobs.DEFAULT_HOST)
 
     def rows(df):
         return Counter(tuple(r) for r in df.select(
