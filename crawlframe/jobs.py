@@ -128,6 +128,38 @@ def attach_rules(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("source_id", "round", "page", "list_path", "url_path")
 
 
+# DuckDB statement of the dead letters: invalid configs with their reasons, and
+# deduplicated 200 pages of known sources whose body is not JSON or holds no
+# array at the source's list path.
+DEAD_LETTERS_SQL = """
+WITH checked AS (""" + planning.SOURCE_VALIDATION_SQL + """),
+rejects AS (
+  SELECT 'source' AS kind, c.source_id, s."round", CAST(NULL AS BIGINT) AS page,
+         array_to_string(c.errors, ',') AS error
+  FROM checked c JOIN site_configs s ON s.source_id = c.source_id
+  WHERE NOT c.valid),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, "round", page
+                               ORDER BY fetched_at, status_code NULLS LAST, body NULLS LAST) AS copy_no
+  FROM page_fetches),
+pages AS (
+  SELECT r.source_id, r."round", r.page, r.body, s.list_rule.list_path AS list_path
+  FROM ranked r JOIN site_configs s ON s.source_id = r.source_id
+  WHERE r.copy_no = 1 AND r.status_code = 200),
+checked_pages AS (
+  SELECT *,
+         CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+              WHEN coalesce(json_type(json_extract(body, '$.' || array_to_string(
+                     list_transform(string_split(list_path, '.'), lambda k: '"' || k || '"'), '.'))) = 'ARRAY',
+                   false) THEN NULL
+              ELSE 'no_list' END AS error
+  FROM pages)
+SELECT * FROM rejects
+UNION ALL
+SELECT 'page' AS kind, source_id, "round", page, error FROM checked_pages WHERE error IS NOT NULL
+"""
+
+
 def dead_letters(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     sources = _t(spark, folder, "site_configs")
     rejects = planning.source_rejects(sources).unionByName(
