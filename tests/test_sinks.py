@@ -119,3 +119,21 @@ def test_dispatch_cycle_marks_sent_batch_sources_once(spark, data_dir, scratch_d
     second = {r.task_id for r in spark.read.json(os.path.join(scratch_dir, "two", "outbox")).collect()}
     assert not second & marked
     assert again.count() == len(rows)
+
+
+def test_days_and_archive_paths_are_utc_in_any_session_zone(spark, data_dir):
+    from tests.compare import diff, duckdb_rows, same_rows, spark_rows
+    from crawlframe.operators import stats
+    folder = os.path.join(data_dir, "sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        _, got = spark_rows(jobs.host_crawl_health(spark, folder))
+        df = spark.createDataFrame([("s1", 2, "中")], "source_id string, round int, body string")
+        late = datetime(2024, 1, 31, 23, 30, tzinfo=timezone.utc)
+        path = df.select(archive.archive_path(late)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    _, want = duckdb_rows(folder, stats.HOST_CRAWL_HEALTH_SQL)
+    assert same_rows(got, want), diff(got, want)
+    assert path == "2024/01/31/2/s1_aed1dfbc31703955e64806b799b67645.txt"
