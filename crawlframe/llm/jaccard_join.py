@@ -11,8 +11,8 @@ join therefore first brings together documents that can be similar at all:
    meet by the contents of their classes. Equal sets are one set from here on.
 2. In every such meeting one set is the pivot, and the distance of each other
    set to it is measured exactly. Sets within the limit are linked through it.
-3. Meetings that still hold unconnected sets are divided into rings by distance
-   to the pivot. Each region holds two neighbouring rings, so sets at a boundary
+3. The sets that met a pivot, where still unconnected, are divided into rings by
+   distance to it. Each region holds two neighbouring rings, so sets at a boundary
    are in both regions, and every pair within the limit shares a region.
    Regions are compared exactly, in blocks of bounded size.
 
@@ -231,15 +231,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                    .select(F.col("set_id").alias("a"), F.col("pivot").alias("b")), "pivot_links")
     group_of = stored(connected_components(links), "pivot_groups")
 
-    # Rings around the pivot, in meetings that are not yet connected as a whole.
+    # Rings around each pivot, over all sets that met it, where these are not yet connected as a whole.
     limit = (100 - percent) / 100 + 1e-6
     ring = F.floor((1 - F.col("common") / F.col("union")) / limit)
-    ringed = (meetings.join(measured.withColumn("ring", ring).select("set_id", "pivot", "ring"), ["set_id", "pivot"])
-              .join(group_of.withColumnRenamed("id", "set_id"), "set_id", "left")
+    ringed = (measured.withColumn("ring", ring).join(group_of.withColumnRenamed("id", "set_id"), "set_id", "left")
               .join(first.select("set_id", "size"), "set_id")
               .withColumn("grouped", F.coalesce("component_id", "set_id"))
-              .select("key", "set_id", "size", "grouped", F.explode(F.array("ring", F.col("ring") - 1)).alias("region")))
-    by_region = W.partitionBy("key", "region")
+              .select("pivot", "set_id", "size", "grouped", F.explode(F.array("ring", F.col("ring") - 1)).alias("region")))
+    by_region = W.partitionBy("pivot", "region")
     open_regions = stored(
         ringed.withColumns({"low": F.min("grouped").over(by_region), "high": F.max("grouped").over(by_region),
                             "blocks": F.ceil(F.sum("size").over(by_region) / BLOCK_WEIGHT).cast("int")})
@@ -247,8 +246,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     block = F.pmod(F.hash("set_id"), "blocks")
     paired = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                          lambda other: F.struct(F.least(other, block).alias("i"), F.greatest(other, block).alias("j")))
-    compared = (open_regions.withColumn("pair", F.explode(paired)).select("key", "region", "pair", "set_id")
-                .join(sets, "set_id").groupBy("key", "region", "pair")
+    compared = (open_regions.withColumn("pair", F.explode(paired)).select("pivot", "region", "pair", "set_id")
+                .join(sets, "set_id").groupBy("pivot", "region", "pair")
                 .applyInPandas(lambda sets: link_region(sets, percent), "a long, b long"))
     groups = connected_components(links.union(compared))
 
