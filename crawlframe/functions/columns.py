@@ -25,8 +25,10 @@ def json_path(dotted: Column | str) -> Column:
     other special characters are still followed literally.
     """
     segments = F.split(_col(dotted), r"\.")
-    quoted = F.transform(segments, lambda s: F.concat(F.lit("['"), s, F.lit("']")))
-    return F.concat(F.lit("$"), F.array_join(quoted, ""))
+    # A key with both kinds of quotes cannot be written; its null part makes the path null.
+    quoted = F.transform(segments, lambda s: F.when(~s.contains("'"), F.concat(F.lit("['"), s, F.lit("']")))
+                         .when(~s.contains('"'), F.concat(F.lit('["'), s, F.lit('"]'))))
+    return F.when(~F.exists(quoted, lambda q: q.isNull()), F.concat(F.lit("$"), F.array_join(quoted, "")))
 
 
 def variant_member(v: Column, key: Column | str) -> Column:

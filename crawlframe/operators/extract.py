@@ -201,29 +201,30 @@ _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 def resolve_url(base: Column, ref: Column) -> Column:
     """Resolve a link against its page URL.
 
-    Absolute links stay; ``//host`` takes the page's scheme; ``/path`` takes the
-    page's scheme and host; ``?q`` and ``#f`` replace the query or fragment;
-    other relative paths replace the last path segment, with ``./`` and ``../``
-    segments removed.
+    Absolute links stay; ``//host`` takes the page's scheme; ``?q`` and ``#f``
+    replace the query or fragment; other links are paths, from the root or from
+    the page's folder, whose ``.`` and ``..`` segments are followed. Queries and
+    fragments are left as they are.
     """
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
     no_fragment = F.regexp_extract(base, r"^([^#]*)", 1)
     no_query = F.regexp_extract(base, r"^([^?#]*)", 1)
-    path = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
-    directory = F.regexp_extract(path, r"^(.*/)", 1)
-    merged = F.concat(F.when(directory == "", F.lit("/")).otherwise(directory), ref)
-    # Remove dot segments: "/./" first, then repeatedly "/x/../".
-    cleaned = F.regexp_replace(merged, r"/\./", "/")
-    for _ in range(4):
-        cleaned = F.regexp_replace(cleaned, r"/[^/?#]+/\.\./", "/")
-    cleaned = F.regexp_replace(cleaned, r"^/\.\./", "/")
+    folder = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(/[^?#]*/|/)", 1)
+    folder = F.when(folder == "", F.lit("/")).otherwise(folder)
+    own_path, rest = F.regexp_extract(ref, r"^([^?#]*)", 1), F.regexp_extract(ref, r"^[^?#]*(.*)$", 1)
+    path = F.when(own_path.startswith("/"), own_path).otherwise(F.concat(folder, own_path))
+    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), lambda kept, segment: (
+        F.when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+        .when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))))
+    ends_in_folder = F.when(F.element_at(segments, -1).isin(".", "..") & (F.size(followed) > 0), F.lit("/")).otherwise("")
+    cleaned = F.concat(F.lit("/"), F.array_join(followed, "/"), ends_in_folder)
     return (F.when(ref.rlike(_SCHEME), ref)
             .when(ref.startswith("//"), F.concat(scheme, F.lit(":"), ref))
-            .when(ref.startswith("/"), F.concat(origin, ref))
             .when(ref.startswith("?"), F.concat(no_query, ref))
             .when(ref.startswith("#"), F.concat(no_fragment, ref))
-            .otherwise(F.concat(origin, cleaned)))
+            .otherwise(F.concat(origin, cleaned, rest)))
 
 
 def html_links(pages: DataFrame, pattern: str = HREF_PATTERN) -> DataFrame:

@@ -191,8 +191,8 @@ def page_requests(sources: DataFrame, max_pages: int = 5) -> DataFrame:
 
 
 def first_page_url() -> Column:
-    """The API URL rendered for the first page: every ``{0}`` replaced by the start."""
-    return fill_page(_api_url(), F.col("pagination.start"))
+    """The API URL rendered for the first page: every ``{0}`` replaced by the start, where there is any."""
+    return F.when(_api_url().contains(PAGE_MARKER), fill_page(_api_url(), F.col("pagination.start"))).otherwise(_api_url())
 
 
 def priority_order() -> list[Column]:

@@ -8,10 +8,12 @@ single join to the task table for the field rules.
 
 from __future__ import annotations
 
+import sys
 from datetime import datetime
 
 import pandas as pd
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,6 +21,9 @@ from pyspark.sql.types import StringType
 from crawlframe.functions import json_path, plain_number_text
 from crawlframe.operators.records import holds
 
+# Blanks are cleaned inside Python workers; by value, so that nodes need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Version tag written into every result's metadata.
 METADATA_VERSION = "1.0"
 

@@ -140,7 +140,8 @@ def first_links(links: DataFrame, seen: DataFrame) -> DataFrame:
     One aggregation picks the smallest struct per key, so a key repeated on
     many pages combines map-side instead of travelling as a join.
     """
-    fresh = links.join(seen.select("detail_key"), "detail_key", "left_anti")
+    keyed = links.filter(F.col("detail_key").isNotNull())  # an item without URL and body is no link
+    fresh = keyed.join(seen.select("detail_key"), "detail_key", "left_anti")
     first = F.min(F.struct("source_id", "round", "page", "pos", "detail_url", "detail_body"))
     return (fresh.groupBy("detail_key").agg(first.alias("_first"))
             .select("detail_key", "_first.*"))
@@ -148,14 +149,15 @@ def first_links(links: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def retired_links(seen: DataFrame, links: DataFrame) -> DataFrame:
-    """Links fetched before that the current crawl of their source no longer yields.
+    """Links fetched before that the newest round of their source no longer yields.
 
     Only sources whose current crawl yields some link are considered, so a source
     that failed on its first page does not retire its whole history. Both
     joins are keyed on ``(source_id, detail_key)`` or ``source_id`` over
     distinct keys, so no source's links travel to a single task.
     """
-    current = links.select("source_id", "detail_key").distinct()
+    newest = links.groupBy("source_id").agg(F.max("round").alias("round"))
+    current = links.join(newest, ["source_id", "round"], "left_semi").select("source_id", "detail_key").distinct()
     crawled = current.select("source_id").distinct()
     return (seen.join(crawled, "source_id", "left_semi")
             .join(current, ["source_id", "detail_key"], "left_anti")
@@ -218,7 +220,9 @@ WHERE c.state IN (1, 3) AND c.distributed_at <= TIMESTAMPTZ '2024-03-25 00:00:00
 _MATCHED_SQL = """
 WITH keys AS (
   SELECT source_id, landing_url,
-         replace(request_params.api_url, '{0}', CAST(pagination.start AS VARCHAR)) AS first_url
+         CASE WHEN contains(request_params.api_url, '{0}')
+              THEN replace(request_params.api_url, '{0}', CAST(pagination.start AS VARCHAR))
+              ELSE request_params.api_url END AS first_url
   FROM site_configs)
 SELECT c.capture_id, k.source_id, c.captured_at,
        map_from_entries(list_filter(map_entries(c.headers),

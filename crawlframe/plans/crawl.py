@@ -111,7 +111,8 @@ def nothing_new_stop(fetches: DataFrame, sources: DataFrame, seen: DataFrame) ->
     deduplicated once; the links come from the same scan.
     """
     scan = scan_pages(dedup_pages(fetches), 1)
-    keys = page_links(scan.pages, sources).join(seen.select("detail_key"), "detail_key", "left_anti")
+    keys = (page_links(scan.pages, sources).filter(F.col("detail_key").isNotNull())
+            .join(seen.select("detail_key"), "detail_key", "left_anti"))
     first = keys.groupBy("source_id", "round", "detail_key").agg(F.min("page").alias("page"))
     yielding = first.select("source_id", "round", "page").distinct().withColumn("_new", F.lit(True))
     narrow = scan.pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")

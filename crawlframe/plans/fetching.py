@@ -110,11 +110,16 @@ def live_responder(spark: SparkSession, sources: DataFrame, transport: Transport
 
 
 def list_crawl_live(spark: SparkSession, folder: str, transport: Transport = http_transport,
-                    wave_size: int = 5, max_pages: int = 60, n: int = 1, root: str | None = None) -> DataFrame:
-    """Crawl every configured source from its site, in waves, until it stops."""
+                    wave_size: int = 5, max_pages: int | None = None, n: int = 1, root: str | None = None,
+                    delay: float = 0.0) -> DataFrame:
+    """Crawl every configured source from its site, in waves, until it stops.
+
+    ``max_pages`` limits the pages per source, and ``delay`` is the pause in
+    seconds between requests to one host.
+    """
     sources = read_table(spark, folder, "site_configs")
     out = root or run_folder(spark, "live_crawl")
-    return crawl_in_waves(spark, sources, live_responder(spark, sources, transport, out), out,
+    return crawl_in_waves(spark, sources, live_responder(spark, sources, transport, out, delay), out,
                           wave_size, max_pages, n)
 
 

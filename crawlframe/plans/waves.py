@@ -44,7 +44,7 @@ def initial_state(sources: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("fail_run"))
 
 
-def wave_requests(live: DataFrame, wave_size: int, max_pages: int) -> DataFrame:
+def wave_requests(live: DataFrame, wave_size: int, max_pages: int | None) -> DataFrame:
     ks = F.sequence(F.col("next_k"), F.least(F.col("next_k") + wave_size, F.lit(max_pages)) - 1)
     return (live.select("*", F.explode(ks).alias("k"))
             .withColumn("page", F.col("start") + F.col("k") * F.col("step")))
@@ -74,9 +74,12 @@ def flag_wave(wave: DataFrame, n: int) -> DataFrame:
 
 
 def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder, root: str,
-                   wave_size: int = 5, max_pages: int = 60, max_consecutive_failures: int = 1) -> DataFrame:
-    """Crawl every crawlable source in waves; return one row per requested page up to its stop."""
-    if wave_size < 1 or max_pages < 1:
+                   wave_size: int = 5, max_pages: int | None = None, max_consecutive_failures: int = 1) -> DataFrame:
+    """Crawl every crawlable source in waves; return one row per requested page up to its stop.
+
+    Without ``max_pages`` a crawl ends only at its stop.
+    """
+    if wave_size < 1 or (max_pages is not None and max_pages < 1):
         raise ValueError("wave_size and max_pages must be at least 1")
     n = int(max_consecutive_failures)
     pages_path = os.path.join(root, "pages")
@@ -92,14 +95,16 @@ def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder,
             F.max("k").alias("_last_k"),
             F.max_by("_h", F.when(F.col("_ok"), F.col("k"))).alias("_last_ok_h"),
             F.max_by("_run", F.col("k")).alias("_end_run"))
-        flagged_wave = wave.join(stop_k, ["source_id", "round"]).checkpoint()
+        # The rules have used the bodies; only their hashes travel on.
+        flagged_wave = wave.drop("body").join(stop_k, ["source_id", "round"]).checkpoint()
         kept = flagged_wave.filter(F.col("_stop_k").isNull() | (F.col("k") <= F.col("_stop_k")))
         (kept.select("source_id", "round", "page", F.col("status_code").cast("int").alias("status_code"),
                      (F.col("_ok") & ~F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False))).alias("accepted"),
                      F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False)).alias("is_stop"),
                      F.lit(wave_no).alias("wave"))
          .write.mode("append").parquet(pages_path))
-        going = stop_k.filter(F.col("_stop_k").isNull() & (F.col("_last_k") + 1 < max_pages))
+        more = F.lit(True) if max_pages is None else F.col("_last_k") + 1 < max_pages
+        going = flagged_wave.filter(F.col("_stop_k").isNull() & more).select(*stop_k.columns).distinct()
         live = (live.join(going, ["source_id", "round"], "inner")
                 .select("source_id", "round", "start", "step",
                         (F.col("_last_k") + 1).alias("next_k"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -75,10 +76,14 @@ def record_stream_write(spark: SparkSession, source: str, root: str, max_files_p
 
 
 def redelivery_dedup(spark: SparkSession, source: str, root: str, delay: timedelta = timedelta(hours=1),
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """Keep the first arriving copy of each message id within ``delay`` of event time."""
+                     max_files_per_trigger: int = 1, lateness: timedelta = timedelta(days=31)) -> DataFrame:
+    """Keep the first arriving copy of each message id within ``delay`` of event time.
+
+    Messages may arrive up to ``lateness`` behind the newest one; older ones are
+    lost. Ids are remembered for the longer of the two times.
+    """
     stream = read_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger)
-    seconds = int(delay.total_seconds())
+    seconds = int(max(delay, lateness).total_seconds())
     deduped = (stream.withWatermark("ts", f"{seconds} seconds")
                .dropDuplicatesWithinWatermark(["message_id"])
                .select("message_id", "routing_key", "ts"))
@@ -135,13 +140,14 @@ TASK_RESULT_COLUMNS = ["kind", "task_key", "source_id", "round", "page", "url",
 
 
 def task_stream(spark: SparkSession, source: str, sources: DataFrame, root: str,
-                transport: Transport = http_transport, wave_size: int = 5, max_pages: int = 60,
+                transport: Transport = http_transport, wave_size: int = 5, max_pages: int | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
     """Run each arriving task: fetch and decode a detail page, or crawl a source's list pages.
 
     Detail tasks carry ``detail_url``; list tasks carry ``source_id`` and are
-    crawled in waves from their config in ``sources``. Each micro-batch's
-    results are written once under its batch id.
+    crawled in waves from their config in ``sources``, until they stop or reach
+    ``max_pages``. Each micro-batch's results are written once under its batch
+    id; a batch that is replayed crawls into a new folder.
     """
     from crawlframe.plans.fetching import live_responder
     from crawlframe.plans.waves import crawl_in_waves
@@ -167,7 +173,7 @@ def task_stream(spark: SparkSession, source: str, sources: DataFrame, root: str,
             "response_time", decode_payload(F.col("body")).alias("data"))
         wanted = tasks.filter(F.col("source_id").isNotNull()).select("source_id").distinct()
         picked = configs.join(wanted, "source_id", "left_semi")
-        crawl_root = os.path.join(root, "crawls", f"batch={batch_id}")
+        crawl_root = os.path.join(root, "crawls", f"batch={batch_id}-{uuid.uuid4().hex[:8]}")
         pages = crawl_in_waves(batch.sparkSession, picked, live_responder(batch.sparkSession, picked, transport,
                                                                           crawl_root),
                                crawl_root, wave_size, max_pages)
@@ -335,7 +341,8 @@ def crawl_tracking_stream(spark: SparkSession, source: str, root: str, sources:
 
     The watermark on ``fetched_at`` allows pages ``lateness`` behind the
     latest fetch; a crawl with no page for a day of event time times out and
-    its state is dropped.
+    its state is dropped. Pages that come later than that are lost, so a replay
+    of stored pages needs the time span of its pages as ``lateness``.
 
     With ``sources`` (site configs), each page row carries its source's
     pagination start and step, and a crawl's pages that are final and

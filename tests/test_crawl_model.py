@@ -157,8 +157,12 @@ def test_manifest_path_of_known_body(spark):
 
 
 def test_retired_links_match_model(spark, folder):
-    current = {(s, model.md5(url if url is not None else post)) for s, _, _, _, _, url, post
-               in model.detail_links(folder)}
+    links = model.detail_links(folder)
+    newest = {}
+    for s, round_, *_ in links:
+        newest[s] = max(round_, newest.get(s, round_))
+    current = {(s, model.md5(url if url is not None else post)) for s, round_, _, _, _, url, post in links
+               if round_ == newest[s]}
     crawled = {s for s, _ in current}
     seen = model.read(folder, "seen_details")
     want = {(r.detail_key, r.source_id) for r in seen.itertuples(index=False)
