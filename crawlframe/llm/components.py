@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from crawlframe.llm.storage import stored
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every id either points at one other id or is pointed at, and never both."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("id").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return roles.agg(F.count_if(F.expr("leaf > 0 and leaf + centre > 1"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every id that occurs in ``links`` (columns ``a`` and ``b``).
 
@@ -18,8 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and ``component_id``; ids linked with nothing are not listed.
     """
     edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("to"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("to").alias("b")).union(
@@ -27,8 +34,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("to"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("to").alias("b")).where("a != b").union(lowest)
         edges = stored(small.distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
-                edges.select("b", "b").distinct())
-        before = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(edges.select("b", "b").distinct())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.session import run_folder
 
@@ -16,3 +18,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write a table once, bucketed by a key, and read it back.
+
+    Joins on the key then shuffle the other side only. ``df`` should come out of
+    ``repartition(shuffle_partitions(spark), key)``, so that each task writes one file.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+     .option("path", run_folder(spark, name)).saveAsTable(table))
+    return spark.table(table)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -69,6 +69,14 @@ def test_repeated_strings_match_a_scan_of_all_strings(spark):
         assert sum(s.end - s.start for s in row.removed) == covered.sum()
 
 
+def test_repeated_rows_are_one_document_for_repeated_strings(spark):
+    once = documents(spark, [prose(60, 1), prose(60, 2) + prose(60, 1), "short"])
+    no_id = spark.createDataFrame([(None, prose(60, 1), "en", "web", 1, True, "x", 5)], once.schema)
+    found = sorted(remove_repeats(once.union(once).union(no_id)).collect())
+    assert found == sorted(remove_repeats(once).collect())
+    assert [len(r.removed) for r in found] == [0, 1, 0]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 24))
