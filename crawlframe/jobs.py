@@ -397,16 +397,23 @@ def append_results(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def result_processing(spark: SparkSession, folder: str, now: datetime | None = None, host: str = DEFAULT_HOST,
                       root: str | None = None) -> DataFrame:
-    """Clean results, append them to the results store, and mark their tasks completed."""
+    """Clean results, append them to the results store, and mark their tasks completed.
+
+    Results that an earlier run on ``root`` stored are not appended again. Each
+    run writes the marked tasks to its own folder under ``tasks``, named by time.
+    Returns the rows appended.
+    """
     out = root or run_folder(spark, "result_job")
     fetch = _t(spark, folder, "fetch_results")
     tasks = _t(spark, folder, "fetch_tasks")
     cleaned = results.clean_results(fetch, tasks, _now(now), host)
+    batch = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    keyed = results.result_records(cleaned).withColumns({"result_key": results.result_key(), "_batch": F.lit(batch)})
     stored = os.path.join(out, "results")
-    results.result_records(cleaned).write.mode("error").parquet(stored)
-    saved = spark.read.parquet(stored)
-    results.mark_completed(tasks, saved, _now(now)).write.mode("error").parquet(os.path.join(out, "tasks"))
-    return saved.select(*results.RESULT_COLUMNS)
+    archive.append_new(spark, keyed, stored, ["result_key"])
+    saved = spark.read.schema(keyed.schema).parquet(stored)
+    results.mark_completed(tasks, saved, _now(now)).write.mode("error").parquet(os.path.join(out, "tasks", batch))
+    return saved.where(F.col("_batch") == batch).select(*results.RESULT_COLUMNS)
 
 
 # --- source state -----------------------------------------------------------------

@@ -130,6 +130,11 @@ def _assignments(values: Mapping[str, Any]) -> dict[str, Column]:
     return {k: (v if isinstance(v, Column) else F.lit(v)) for k, v in values.items()}
 
 
+def _in_struct(df: DataFrame, name: str) -> bool:
+    """Whether a dotted name stands for a field of a struct column."""
+    return name not in df.columns and "." in name and name.split(".")[0] in df.columns
+
+
 def first_match_flag(df: DataFrame, where: Column, order_by: Sequence[str]) -> DataFrame:
     """Add ``_selected``: true on the first row matching ``where`` under a total order."""
     first = (df.filter(where).orderBy(*_order_columns(order_by)).limit(1)
@@ -150,7 +155,9 @@ def update_where(df: DataFrame, where: Column | None, values: Mapping[str, Any],
 
     ``mode='all'`` selects every row where ``where`` is true; ``mode='first'``
     selects the first such row under ``order_by``. A missing condition is an
-    error, as an unconditional update usually is a mistake.
+    error, as an unconditional update usually is a mistake. A dotted name such as
+    ``params.headers`` sets an existing field of a struct column; a null struct
+    stays null.
     """
     if where is None:
         raise ValueError("update_where needs a condition")
@@ -162,8 +169,14 @@ def update_where(df: DataFrame, where: Column | None, values: Mapping[str, Any],
         flagged = first_match_flag(df, where, order_by)
     else:
         raise ValueError(f"unknown update mode {mode!r}")
-    sets = {k: F.when(F.col("_selected"), v).otherwise(F.col(k)) if k in df.columns
-            else F.when(F.col("_selected"), v) for k, v in _assignments(values).items()}
+    sets = {}
+    for k, v in _assignments(values).items():
+        chosen = F.when(F.col("_selected"), v)
+        if _in_struct(df, k):
+            column, field = k.split(".", 1)
+            sets[column] = sets.get(column, F.col(column)).withField(field, chosen.otherwise(F.col(k)))
+        else:
+            sets[k] = chosen.otherwise(F.col(k)) if k in df.columns else chosen
     return flagged.withColumns(sets).drop("_selected")
 
 
@@ -172,8 +185,9 @@ def change_counts(df: DataFrame, where: Column, values: Mapping[str, Any]) -> Da
     sel = holds(where)
     differs = F.lit(False)
     for k, v in _assignments(values).items():
-        old = F.col(k) if k in df.columns else F.lit(None)
-        differs = differs | ~old.eqNullSafe(v)
+        old = F.col(k) if k in df.columns or _in_struct(df, k) else F.lit(None)
+        settable = F.col(k.split(".")[0]).isNotNull() if _in_struct(df, k) else F.lit(True)
+        differs = differs | (settable & ~old.eqNullSafe(v))
     return df.agg(F.count_if(sel).cast("long").alias("matched"),
                   F.count_if(sel & differs).cast("long").alias("modified"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions import json_path
 from crawlframe.operators.extract import resolve_url
 from crawlframe.operators.planning import first_page_url
+from crawlframe.operators.records import change_counts, update_where
 from crawlframe.operators.state import first_links, retired_links
 from crawlframe.operators.stats import message_volume
 from crawlframe.sources.files import import_json
@@ -79,3 +80,12 @@ def test_late_messages_are_kept_once(spark, scratch_dir):
         frame.coalesce(1).write.mode("append").parquet(source)
     kept = streams.redelivery_dedup(spark, source, os.path.join(scratch_dir, "dedup"))
     assert sorted(r.message_id for r in kept.collect()) == ["a", "b", "c", "d"]
+
+
+def test_updates_reach_fields_of_structs(spark):
+    rows = spark.createDataFrame([(1, ("GET", "old")), (2, ("GET", "kept")), (3, None), (4, ("PUT", "new"))],
+                                 "id int, params struct<method: string, headers: string>")
+    values = {"params.headers": "new", "params.method": "PUT"}
+    found = {r.id: r.params and tuple(r.params) for r in update_where(rows, F.col("id") != 2, values).collect()}
+    assert found == {1: ("PUT", "new"), 2: ("GET", "kept"), 3: None, 4: ("PUT", "new")}
+    assert change_counts(rows, F.col("id") != 2, values).first() == (3, 1)

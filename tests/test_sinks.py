@@ -37,6 +37,19 @@ def test_append_results_keys_and_rerun(spark, data_dir, scratch_dir):
     assert jobs.append_results(spark, folder, root=scratch_dir).count() == 0
 
 
+def test_result_processing_appends_only_new_results(spark, data_dir, scratch_dir):
+    folder, given = os.path.join(data_dir, "sf0.001"), os.path.join(scratch_dir, "tables")
+    spark.read.parquet(os.path.join(folder, "fetch_tasks.parquet")).write.parquet(os.path.join(given, "fetch_tasks.parquet"))
+    raw = spark.read.parquet(os.path.join(folder, "fetch_results.parquet"))
+    path, root = os.path.join(given, "fetch_results.parquet"), os.path.join(scratch_dir, "store")
+    raw.write.parquet(path)
+    assert jobs.result_processing(spark, given, root=root).count() == raw.count()
+    assert jobs.result_processing(spark, given, root=root).count() == 0
+    raw.limit(1).withColumn("worker_id", F.lit("another worker")).write.mode("append").parquet(path)
+    assert jobs.result_processing(spark, given, root=root).count() == 1
+    assert spark.read.parquet(os.path.join(root, "results")).count() == raw.count() + 1
+
+
 def test_append_table_creates_appends_and_ignores_empty(spark, data_dir, scratch_dir):
     rows = spark.createDataFrame([("t1", "completed", None), ("t1", "completed", None)],
                                  "task_id string, status string, completed_at timestamp")
