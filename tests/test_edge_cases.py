@@ -12,6 +12,7 @@ from crawlframe.functions import json_path
 from crawlframe.operators.extract import resolve_url
 from crawlframe.operators.planning import first_page_url
 from crawlframe.operators.records import change_counts, update_where
+from crawlframe.operators.results import decode_payload
 from crawlframe.operators.state import first_links, retired_links
 from crawlframe.operators.stats import message_volume
 from crawlframe.sources.files import import_json
@@ -82,6 +83,11 @@ def test_late_messages_are_kept_once(spark, scratch_dir):
     assert sorted(r.message_id for r in kept.collect()) == ["a", "b", "c", "d"]
 
 
+def test_last_value_of_a_repeated_json_key_counts(spark):
+    rows = spark.createDataFrame([('{"a": 1, "b": {"c": 1, "c": 2}, "a": 3}',)], "data string")
+    assert rows.select(F.to_json(decode_payload(F.col("data")))).first()[0] == '{"a":3,"b":{"c":2}}'
+
+
 def test_updates_reach_fields_of_structs(spark):
     rows = spark.createDataFrame([(1, ("GET", "old")), (2, ("GET", "kept")), (3, None), (4, ("PUT", "new"))],
                                  "id int, params struct<method: string, headers: string>")
