@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators import extract, planning, records, results, state, stats, stops
-from crawlframe.plans import crawl
+from crawlframe.plans import crawl, reports
 from crawlframe.session import run_folder
 from crawlframe.sources import archive, configs, files
 from crawlframe.tables import read_table
@@ -125,7 +125,7 @@ def html_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_rules(spark: SparkSession, folder: str) -> DataFrame:
     joined = extract.attach_rules(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
-    return joined.select("source_id", "round", "page", "list_path", "url_path")
+    return joined.select("source_id", "round", "page", "list_path", "url_path", "params")
 
 
 # DuckDB statement of the dead letters: invalid configs with their reasons, and
@@ -212,6 +212,38 @@ def queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return stats.queue_backlog(_t(spark, folder, "queue_messages"), _t(spark, folder, "queue_bindings"))
 
 
+def _stored_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pages of the first crawls and of the crawls repeated later."""
+    return _t(spark, folder, "page_fetches").unionByName(_t(spark, folder, "recrawl_fetches"))
+
+
+def listing_catalogue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the catalogue of all listings to a new folder and return it."""
+    path = os.path.join(root or run_folder(spark, "catalogue"), f"listings-{uuid.uuid4().hex[:8]}")
+    reports.listing_catalogue(_stored_rounds(spark, folder), _t(spark, folder, "site_configs")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def detail_fetch_plan(spark: SparkSession, folder: str, budget: int = 100, root: str | None = None) -> DataFrame:
+    """Write the requests of the next detail crawl, by cycle, to a new folder and return them."""
+    path = os.path.join(root or run_folder(spark, "detail_plan"), f"requests-{uuid.uuid4().hex[:8]}")
+    reports.detail_fetch_plan(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"),
+                              _t(spark, folder, "seen_details"), budget).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def source_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.source_drift(_stored_rounds(spark, folder), _t(spark, folder, "site_configs"))
+
+
+def crawl_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.crawl_completeness(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
+
+
+def crawl_latency_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.crawl_latency_by_round(_t(spark, folder, "page_fetches"))
+
+
 # --- configs and planning -------------------------------------------------------
 
 def config_import(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -305,6 +337,19 @@ def update_where(spark: SparkSession, folder: str, mode: str = "first", root: st
     return spark.read.parquet(os.path.join(out, "fetch_tasks")).select("task_id", "status")
 
 
+# Fields that a crawl's source configs are given when they are queued again.
+QUEUED_SOURCE_FIELDS = {"request_params.method": "post", "request_params.headers.accept": "*/*", "pagination.step": 1}
+
+
+def update_nested_fields(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Set request and paging fields of queued sources; write the new table and return the fields."""
+    updated = records.update_nested_fields(_t(spark, folder, "site_configs"), F.col("state") == 3, QUEUED_SOURCE_FIELDS)
+    path = os.path.join(root or run_folder(spark, "nested_update"), "site_configs")
+    updated.write.mode("error").parquet(path)
+    return spark.read.parquet(path).select("source_id", "request_params.api_url", "request_params.method",
+                                           "request_params.headers", "pagination")
+
+
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
     return records.delete_where(_t(spark, folder, "fetch_tasks"), F.col("api_url") == "").select("task_id", "api_url")
 
@@ -387,7 +432,7 @@ def mark_completed(spark: SparkSession, folder: str, now: datetime | None = None
 def append_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append results not stored yet to the results location; return the rows appended."""
     path = os.path.join(root or run_folder(spark, "results"), "results")
-    before = spark.read.parquet(path).select("result_key") if archive._exists(spark, path) else None
+    before = spark.read.parquet(path).select("result_key") if archive.path_exists(spark, path) else None
     fresh = results.new_results(_t(spark, folder, "fetch_results"), before)
     batch = f"append-{uuid.uuid4().hex[:8]}"
     fresh.withColumn("_batch", F.lit(batch)).write.mode("append").parquet(path)
@@ -416,6 +461,21 @@ def result_processing(spark: SparkSession, folder: str, now: datetime | None = N
     return saved.where(F.col("_batch") == batch).select(*results.RESULT_COLUMNS)
 
 
+def requeue_failed_tasks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish tasks whose every fetch failed again, and write the task table with them pending."""
+    tasks = _t(spark, folder, "fetch_tasks")
+    out = root or run_folder(spark, "requeue")
+    messages = os.path.join(out, "outbox")
+    due = results.tasks_to_requeue(tasks, _t(spark, folder, "fetch_results"))
+    due.write.mode("error").parquet(messages)
+    due = spark.read.parquet(messages)
+    again = due.select("task_id", F.lit(True).alias("_again"))
+    status = F.when(F.col("_again"), F.lit("pending")).otherwise(F.col("status"))
+    (tasks.join(again, "task_id", "left").withColumn("status", status).drop("_again")
+     .write.mode("error").parquet(os.path.join(out, "fetch_tasks")))
+    return due
+
+
 # --- source state -----------------------------------------------------------------
 
 def mark_dispatched(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:

@@ -156,7 +156,8 @@ def fetch(requests: DataFrame, transport: Transport = http_transport, timeout: f
                 yield frame
 
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(n, "host").mapInPandas(run, schema)
+    # Only a delay needs all requests to a host in one task.
+    return requests.repartition(n, "host" if delay else "url").mapInPandas(run, schema)
 
 
 def json_payload(body: Column) -> Column:

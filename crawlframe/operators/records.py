@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructType
 
 Predicate = tuple[str, str, Any]
 
@@ -180,6 +181,57 @@ def update_where(df: DataFrame, where: Column | None, values: Mapping[str, Any],
     return flagged.withColumns(sets).drop("_selected")
 
 
+def _path_tree(values: Mapping[str, Any]) -> dict:
+    """Nested dictionaries of names, with a column at the end of each dotted path."""
+    tree: dict = {}
+    for path, value in _assignments(values).items():
+        *parents, last = path.split(".")
+        node = tree
+        for name in parents:
+            node = node.setdefault(name, {})
+            if not isinstance(node, dict):
+                raise ValueError(f"{path!r} leads through a field that is set as a whole")
+        if last in node:
+            raise ValueError(f"{path!r} is set twice")
+        node[last] = value
+    return tree
+
+
+def _with_fields(old: Column, dtype: DataType, new: Column | dict) -> Column:
+    """``old`` with the fields of a path tree replaced; a null record or map on the way is created."""
+    if not isinstance(new, dict):
+        return new.cast(dtype)
+    if isinstance(dtype, StructType):
+        unknown = set(new) - set(dtype.names)
+        if unknown:
+            raise ValueError(f"no field {sorted(unknown)} in {dtype.simpleString()}")
+        return F.struct(*[(_with_fields(old.getField(f.name), f.dataType, new[f.name]) if f.name in new
+                           else old.getField(f.name)).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, MapType):
+        entries = F.create_map(*[c for k, v in new.items() for c in (
+            F.lit(k), _with_fields(F.try_element_at(old, F.lit(k)), dtype.valueType, v))])
+        others = F.map_filter(F.coalesce(old, F.create_map().cast(dtype)), lambda k, _: ~k.isin(*new))
+        return F.map_concat(others, entries)
+    raise ValueError(f"{dtype.simpleString()} has no fields to set")
+
+
+def update_nested_fields(df: DataFrame, where: Column | None, values: Mapping[str, Any]) -> DataFrame:
+    """Set fields by dotted path, such as ``params.headers.accept``, on all rows where ``where`` is true.
+
+    A path leads through records and maps. Maps gain missing keys, null records
+    are created, and a field that a record lacks is an error, as is a missing condition.
+    """
+    if where is None:
+        raise ValueError("update_nested_fields needs a condition")
+    tree = _path_tree(values)
+    unknown = set(tree) - set(df.columns)
+    if unknown:
+        raise ValueError(f"no column {sorted(unknown)}")
+    chosen = holds(where)
+    return df.withColumns({name: F.when(chosen, _with_fields(F.col(name), df.schema[name].dataType, new))
+                           .otherwise(F.col(name)) for name, new in tree.items()})
+
+
 def change_counts(df: DataFrame, where: Column, values: Mapping[str, Any]) -> DataFrame:
     """``matched`` rows and ``modified`` rows: matched rows where some set column really changes."""
     sel = holds(where)

@@ -298,7 +298,17 @@ def retry_stats(attempts: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
+def tasks_to_requeue(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """Tasks with a URL whose every stored result failed, with the status of the latest one."""
+    outcome = results.groupBy("task_id").agg(
+        F.bool_or("success").alias("_reached"),
+        F.max_by("status_code", F.struct("fetched_epoch", "status_code")).alias("last_status"))
+    failed = outcome.filter(~F.coalesce("_reached", F.lit(False))).drop("_reached")
+    return (tasks.filter(F.col("api_url") != "").select("task_id", "api_url", "body", "need_headers")
+            .join(failed, "task_id"))
+
+
+__all__ = ["tasks_to_requeue", 
     "decode_payload", "decode_results", "blank_to_null_variant", "blank_to_null", "pick_fields",
     "extract_fields", "promote_parsed", "stamp_metadata", "clean_results", "result_processing",
     "result_records", "result_key", "new_results", "saved_tasks", "mark_completed", "latency_report",

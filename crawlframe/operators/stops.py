@@ -226,7 +226,7 @@ def stats_from_scan(scan: PageScan, stops: DataFrame) -> DataFrame:
             .select(
                 *CRAWL_KEY,
                 F.col("requested").alias("total"),
-                (F.col("accepted") + F.when(F.col("stop_reason") == "repeated", 1).otherwise(0))
+                (F.col("accepted") + F.when(F.col("stop_reason").isin("repeated", "nothing_new"), 1).otherwise(0))
                 .cast("long").alias("success"),
                 F.coalesce(F.col("fail"), F.array().cast("array<bigint>")).alias("fail"),
                 F.coalesce(F.col("_last_fail"), F.lit(-1).cast("bigint")).alias("last_fail"),

@@ -51,13 +51,14 @@ class CrawlRun:
 
 
 def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFrame, root: str, now: datetime,
-                      max_consecutive_failures: int = 1) -> CrawlRun:
+                      max_consecutive_failures: int = 1, seen: DataFrame | None = None) -> CrawlRun:
     """Replay a list crawl over stored responses, writing every output under ``root``.
 
     Only sources present in ``sources`` take part. Invalid configs and pages
     whose body yields no list go to the dead-letter table; the archive is
     written before the manifest; rerunning over the same ``root`` appends no
-    archive, manifest or dead-letter row twice.
+    archive, manifest or dead-letter row twice. With ``seen`` a crawl also stops
+    at its first 200 page without an unseen detail link.
     """
     known = fetches.join(sources.select("source_id"), "source_id", "left_semi")
     scan = scan_pages(dedup_pages(known), max_consecutive_failures)
@@ -66,7 +67,8 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     # below reads the stored responses again.
     blocks = pages.groupBy(*BLOCK_KEY).agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
     scan = PageScan(pages, blocks)
-    stops = stops_from_flags(pages).checkpoint()
+    found = stops_from_flags(pages) if seen is None else stops_with_nothing_new(pages, sources, seen)
+    stops = found.checkpoint()
 
     accepted = accepted_from_scan(scan, stops, sources)
     archive = write_archive(spark, accepted, root, now)
@@ -102,6 +104,23 @@ def page_links(pages: DataFrame, sources: DataFrame) -> DataFrame:
     return with_detail_links(items).select(*BLOCK_KEY, "page", "detail_key")
 
 
+def first_link_pages(pages: DataFrame, sources: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per crawl, each detail key absent from ``seen`` and the first page that yields it."""
+    keys = (page_links(pages, sources).filter(F.col("detail_key").isNotNull())
+            .join(seen.select("detail_key"), "detail_key", "left_anti"))
+    return keys.groupBy("source_id", "round", "detail_key").agg(F.min("page").alias("page"))
+
+
+def stops_with_nothing_new(pages: DataFrame, sources: DataFrame, seen: DataFrame) -> DataFrame:
+    """Stops of scanned pages, with 200 pages that bring no unseen link as a third reason."""
+    yielding = (first_link_pages(pages, sources, seen).select("source_id", "round", "page").distinct()
+                .withColumn("_new", F.lit(True)))
+    narrow = pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")
+    flagged = (narrow.join(yielding, ["source_id", "round", "page"], "left")
+               .withColumn("nothing_new", F.col("is_ok") & F.col("_new").isNull()))
+    return stops_from_flags(flagged, extra_flag="nothing_new")
+
+
 def nothing_new_stop(fetches: DataFrame, sources: DataFrame, seen: DataFrame) -> DataFrame:
     """Stop pages with a third rule: a 200 page that brings no unseen detail link.
 
@@ -111,14 +130,7 @@ def nothing_new_stop(fetches: DataFrame, sources: DataFrame, seen: DataFrame) ->
     deduplicated once; the links come from the same scan.
     """
     scan = scan_pages(dedup_pages(fetches), 1)
-    keys = (page_links(scan.pages, sources).filter(F.col("detail_key").isNotNull())
-            .join(seen.select("detail_key"), "detail_key", "left_anti"))
-    first = keys.groupBy("source_id", "round", "detail_key").agg(F.min("page").alias("page"))
-    yielding = first.select("source_id", "round", "page").distinct().withColumn("_new", F.lit(True))
-    narrow = scan.pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")
-    flagged = (narrow.join(yielding, ["source_id", "round", "page"], "left")
-               .withColumn("nothing_new", F.col("is_ok") & F.col("_new").isNull()))
-    stops = stops_from_flags(flagged, extra_flag="nothing_new")
+    stops = stops_with_nothing_new(scan.pages, sources, seen)
     return stops.select("source_id", "round", "stop_page", "stop_reason", "accepted")
 
 

@@ -9,7 +9,9 @@ wave engine with the stored responses as its transport.
 from __future__ import annotations
 
 import os
+import time
 import uuid
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from crawlframe.operators.planning import (
     empty_headers,
     method_column,
     render_requests,
+    valid_sources,
 )
-from crawlframe.operators.stops import dedup_pages
-from crawlframe.plans.waves import Responder, crawl_in_waves, stored_responder
+from crawlframe.operators.stops import CRAWL_KEY, PAGE_KEY, dedup_pages, with_block
+from crawlframe.plans.crawl import CrawlRun, first_link_pages, list_crawl_replay
+from crawlframe.plans.waves import LinkRule, Responder, crawl_in_waves, stored_responder
 from crawlframe.session import run_folder
 from crawlframe.tables import read_table
 
@@ -89,8 +93,10 @@ def live_responder(spark: SparkSession, sources: DataFrame, transport: Transport
     """Render each wave's requests from the configs, fetch them and store the responses.
 
     List pages count as successful only with status 200; form bodies are
-    form-encoded unless the config asks for JSON.
+    form-encoded unless the config asks for JSON. A wave starts ``delay``
+    seconds after the one before has ended.
     """
+    ended: list[float] = []
     configs = sources.select("source_id", "request_params", "pagination")
 
     def respond(wave: DataFrame) -> DataFrame:
@@ -103,24 +109,50 @@ def live_responder(spark: SparkSession, sources: DataFrame, transport: Transport
             encoded_body(F.col("postdata"), fmt).alias("payload"))
         got = fetch(requests, transport, REQUEST_TIMEOUT, delay=delay, success=lambda s: s == 200)
         path = os.path.join(root, "responses", uuid.uuid4().hex[:8])
+        if ended:
+            time.sleep(max(0.0, ended[-1] + delay - time.monotonic()))
         got.select("source_id", "round", "page", "status_code", "body", "error", "response_time",
                    "fetched_epoch").write.parquet(path)
+        ended.append(time.monotonic())
         return spark.read.parquet(path)
     return respond
 
 
-def list_crawl_live(spark: SparkSession, folder: str, transport: Transport = http_transport,
-                    wave_size: int = 5, max_pages: int | None = None, n: int = 1, root: str | None = None,
-                    delay: float = 0.0) -> DataFrame:
-    """Crawl every configured source from its site, in waves, until it stops.
-
-    ``max_pages`` limits the pages per source, and ``delay`` is the pause in
-    seconds between requests to one host.
+def unseen_link_rule(spark: SparkSession, sources: DataFrame, seen: DataFrame, root: str) -> LinkRule:
+    """The pages of each wave with a link that is neither in ``seen`` nor on an earlier page of the crawl."""
+    found = os.path.join(root, f"found_links-{uuid.uuid4().hex[:8]}")
+    waves: list[str] = []
+
+    def with_new_links(pages: DataFrame) -> DataFrame:
+        first = first_link_pages(with_block(pages.withColumn("is_ok", F.lit(True))), sources, seen)
+        if waves:
+            first = first.join(spark.read.parquet(*waves), [*CRAWL_KEY, "detail_key"], "left_anti")
+        path = os.path.join(found, str(len(waves)))
+        first.write.parquet(path)
+        waves.append(path)
+        return spark.read.parquet(path).select(*PAGE_KEY).distinct()
+    return with_new_links
+
+
+def list_crawl_live(spark: SparkSession, sources: DataFrame, root: str, now: datetime,
+                    transport: Transport = http_transport, respond: Responder | None = None, n: int = 1,
+                    delay: float = 5.0, wave_size: int = 1, growth: int = 1,
+                    seen: DataFrame | None = None) -> CrawlRun:
+    """Crawl every valid source from its site until it stops, and keep what the crawl yields.
+
+    Pages are requested through ``transport``, or answered by ``respond``. Each
+    wave asks for the next ``wave_size`` pages of every source; ``delay`` is the
+    pause in seconds between two requests to a host. With ``seen`` a source also
+    stops at its first page without an unseen detail link. Archive, manifest,
+    statistics, dead letters and links are written under ``root`` as in
+    :func:`crawlframe.plans.crawl.list_crawl_replay`.
     """
-    sources = read_table(spark, folder, "site_configs")
-    out = root or run_folder(spark, "live_crawl")
-    return crawl_in_waves(spark, sources, live_responder(spark, sources, transport, out, delay), out,
-                          wave_size, max_pages, n)
+    valid = valid_sources(sources)
+    pages = crawl_in_waves(spark, valid, respond or live_responder(spark, valid, transport, root, delay), root,
+                           wave_size, None, n, growth,
+                           None if seen is None else unseen_link_rule(spark, valid, seen, root), keep_bodies=True)
+    return list_crawl_replay(spark, sources, pages.withColumn("fetched_at", F.lit(now).cast("timestamp")), root, now,
+                             n, seen)
 
 
 def crawl_waves_replay(spark: SparkSession, folder: str, wave_size: int = 5, max_pages: int = 60,

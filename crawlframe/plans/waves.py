@@ -8,13 +8,14 @@ carried from earlier waves, and drops the sources that stopped. A source asks
 for at most ``wave_size - 1`` pages past its stop; those are never reported.
 
 The per-source state between waves is a small table (one row per live source)
-that is checkpointed every wave, and each wave's pages are appended to storage,
-so lineage stays one wave long and a lost executor repeats at most one wave.
+that is written with each wave's pages, so lineage stays one wave long and a
+lost executor repeats at most one wave.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,12 @@ from crawlframe.functions import EMPTY_MD5
 # columns) to responses keyed by (source_id, round, page) with status_code and body.
 Responder = Callable[[DataFrame], DataFrame]
 
+# A function from a wave's 200 pages (their key and body) to the keys of those that bring a new link.
+LinkRule = Callable[[DataFrame], DataFrame]
+
+# Pages of one crawl that a growing wave asks for at most; they meet in one window.
+LARGEST_WAVE = 4096
+
 PAGE_COLUMNS = ["source_id", "round", "page", "status_code", "accepted", "is_stop"]
 
 
@@ -74,47 +81,58 @@ def flag_wave(wave: DataFrame, n: int) -> DataFrame:
 
 
 def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder, root: str,
-                   wave_size: int = 5, max_pages: int | None = None, max_consecutive_failures: int = 1) -> DataFrame:
+                   wave_size: int = 5, max_pages: int | None = None, max_consecutive_failures: int = 1,
+                   growth: int = 1, new_links: LinkRule | None = None, keep_bodies: bool = False) -> DataFrame:
     """Crawl every crawlable source in waves; return one row per requested page up to its stop.
 
-    Without ``max_pages`` a crawl ends only at its stop.
+    Without ``max_pages`` a crawl ends only at its stop. Each wave asks for
+    ``growth`` times as many pages as the one before, up to ``LARGEST_WAVE``.
+    With ``new_links`` a 200 page that it does not return stops the crawl too.
+    ``keep_bodies`` adds the responses' bodies to the result.
     """
-    if wave_size < 1 or (max_pages is not None and max_pages < 1):
-        raise ValueError("wave_size and max_pages must be at least 1")
+    if wave_size < 1 or growth < 1 or (max_pages is not None and max_pages < 1):
+        raise ValueError("wave_size, growth and max_pages must be at least 1")
     n = int(max_consecutive_failures)
-    pages_path = os.path.join(root, "pages")
+    # A folder of its own, so that a crawl started again repeats no page.
+    pages_path = os.path.join(root, f"pages-{uuid.uuid4().hex[:8]}")
+    key = ["source_id", "round", "page"]
+    crawl = Window.partitionBy("source_id", "round")
     live = initial_state(sources).checkpoint()
-    wave_no = 0
+    size, wave_no = wave_size, 0
     while not live.isEmpty():
         wave_no += 1
-        requests = wave_requests(live, wave_size, max_pages)
-        responses = respond(requests).select("source_id", "round", "page", "status_code", "body")
-        wave = flag_wave(requests.join(responses, ["source_id", "round", "page"], "left"), n)
-        stop_k = wave.groupBy("source_id", "round").agg(
-            F.min(F.when(F.col("_rep") | F.col("_fail"), F.col("k"))).alias("_stop_k"),
-            F.max("k").alias("_last_k"),
-            F.max_by("_h", F.when(F.col("_ok"), F.col("k"))).alias("_last_ok_h"),
-            F.max_by("_run", F.col("k")).alias("_end_run"))
-        # The rules have used the bodies; only their hashes travel on.
-        flagged_wave = wave.drop("body").join(stop_k, ["source_id", "round"]).checkpoint()
-        kept = flagged_wave.filter(F.col("_stop_k").isNull() | (F.col("k") <= F.col("_stop_k")))
-        (kept.select("source_id", "round", "page", F.col("status_code").cast("int").alias("status_code"),
-                     (F.col("_ok") & ~F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False))).alias("accepted"),
-                     F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False)).alias("is_stop"),
-                     F.lit(wave_no).alias("wave"))
-         .write.mode("append").parquet(pages_path))
+        requests = wave_requests(live, size, max_pages)
+        responses = respond(requests).select(*key, "status_code", "body")
+        wave = flag_wave(requests.join(responses, key, "left"), n).withColumn("_stops", F.col("_rep") | F.col("_fail"))
+        if new_links is not None:
+            wave = wave.checkpoint()
+            fresh = new_links(wave.filter("_ok").select(*key, "body")).withColumn("_fresh", F.lit(True))
+            wave = wave.join(fresh, key, "left").withColumn(
+                "_stops", F.col("_stops") | (F.col("_ok") & F.col("_fresh").isNull()))
+        ended = wave.withColumns({
+            "_stop_k": F.min(F.when(F.col("_stops"), F.col("k"))).over(crawl),
+            "_last_k": F.max("k").over(crawl),
+            "_last_ok_h": F.max_by("_h", F.when(F.col("_ok"), F.col("k"))).over(crawl),
+            "_end_run": F.max_by("_run", F.col("k")).over(crawl)})
+        is_stop = F.coalesce(F.col("k") == F.col("_stop_k"), F.lit(False))
+        path = os.path.join(pages_path, f"wave={wave_no}")
+        (ended.filter(F.col("_stop_k").isNull() | (F.col("k") <= F.col("_stop_k")))
+         .select(*key, F.col("status_code").cast("int").alias("status_code"),
+                 (F.col("_ok") & ~is_stop).alias("accepted"), is_stop.alias("is_stop"),
+                 *(["body"] if keep_bodies else []),
+                 # What the next wave of a crawl starts from.
+                 "start", "step", "k", "_stop_k", "_last_k",
+                 F.coalesce("_last_ok_h", "prev_h").alias("prev_h"), F.col("_end_run").cast("long").alias("fail_run"))
+         .write.parquet(path))
         more = F.lit(True) if max_pages is None else F.col("_last_k") + 1 < max_pages
-        going = flagged_wave.filter(F.col("_stop_k").isNull() & more).select(*stop_k.columns).distinct()
-        live = (live.join(going, ["source_id", "round"], "inner")
-                .select("source_id", "round", "start", "step",
-                        (F.col("_last_k") + 1).alias("next_k"),
-                        F.coalesce(F.col("_last_ok_h"), F.col("prev_h")).alias("prev_h"),
-                        F.col("_end_run").cast("long").alias("fail_run"))
-                .checkpoint())
+        live = (spark.read.parquet(path).filter(F.col("_stop_k").isNull() & (F.col("k") == F.col("_last_k")) & more)
+                .select("source_id", "round", "start", "step", (F.col("_last_k") + 1).alias("next_k"), "prev_h",
+                        "fail_run"))
+        size = max(size, min(size * growth, LARGEST_WAVE))
     if wave_no == 0:
         return spark.createDataFrame([], "source_id string, round int, page bigint, status_code int, "
-                                         "accepted boolean, is_stop boolean")
-    return spark.read.parquet(pages_path).select(*PAGE_COLUMNS)
+                                         "accepted boolean, is_stop boolean" + (", body string" if keep_bodies else ""))
+    return spark.read.parquet(pages_path).select(*PAGE_COLUMNS, *(["body"] if keep_bodies else []))
 
 
 def stored_responder(stored: DataFrame) -> Responder:

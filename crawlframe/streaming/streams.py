@@ -18,7 +18,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,6 +32,8 @@ from crawlframe.operators.results import (
     result_records,
     saved_tasks,
 )
+from crawlframe.plans.crawl import list_crawl_replay
+from crawlframe.sources.archive import path_exists
 
 # The crawl-tracking state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -189,6 +191,44 @@ def task_stream(spark: SparkSession, source: str, sources: DataFrame, root: str,
     return spark.read.parquet(os.path.join(root, "results")).select(*TASK_RESULT_COLUMNS)
 
 
+def list_tasks(messages: DataFrame) -> DataFrame:
+    """Source and round named by each message whose body is a list task; other messages are left out."""
+    doc = F.try_parse_json("body")
+
+    def member(name: str, kind: str, dtype: str) -> Column:
+        value = F.try_variant_get(doc, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", dtype)).alias(name)
+    return (messages.select(member("source_id", "STRING", "string"), member("round", "BIGINT", "int"))
+            .filter(F.col("source_id").isNotNull() & F.col("round").isNotNull()).distinct())
+
+
+def list_task_stream(spark: SparkSession, source: str, sources: DataFrame, fetches: DataFrame, root: str,
+                     now: datetime, max_files_per_trigger: int = 1) -> DataFrame:
+    """Crawl the source and round that each arriving list task names, over stored responses.
+
+    Every output is appended by its key and finished tasks are remembered, so
+    repeated tasks and repeated batches add nothing.
+    """
+    finished, links = os.path.join(root, "finished_tasks"), os.path.join(root, "links")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        tasks = list_tasks(batch)
+        if path_exists(session, finished):
+            tasks = tasks.join(session.read.parquet(finished), ["source_id", "round"], "left_anti")
+        tasks = tasks.checkpoint()
+        if tasks.isEmpty() and path_exists(session, links):
+            return
+        wanted = fetches.join(tasks, ["source_id", "round"], "left_semi")
+        named = sources.join(tasks.select("source_id").distinct(), "source_id", "left_semi")
+        list_crawl_replay(session, named, wanted, root, now)
+        tasks.write.mode("append").parquet(finished)
+
+    stream = read_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger)
+    drain(stream.writeStream.foreachBatch(run), os.path.join(root, "checkpoints", "list_tasks"))
+    return spark.read.parquet(links)
+
+
 # --- crawl tracking ---------------------------------------------------------
 
 PAGE_SCHEMA = ("source_id string, round int, page bigint, status_code int, body string, fetched_at timestamp, "

@@ -15,5 +15,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table of a table folder."""
+    """Read one Parquet table of a table folder.
+
+    Sets the session to keep the last value of a key that a JSON object repeats,
+    as most JSON parsers do; without it, such texts would not count as JSON.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(table_path(folder, name))
