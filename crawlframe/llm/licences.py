@@ -2,15 +2,18 @@
 
 A logistic regression over word n-grams tells licence families apart. It is
 trained when a scan starts, on variations of the notices below and on made-up
-paragraphs that mention licences of no family. Paragraphs of uncertain or
-unknown family are labelled ``unknown``, at a confidence calibrated on held-out
-examples, and a prediction counts only if the paragraph shares enough n-grams
-with a notice of that family.
+paragraphs that mention licences of no family. It judges every mention of a
+licence by the words around it that are most like a notice, so a notice counts
+the same wherever it stands and whatever stands beside it. Mentions of uncertain
+or unknown family are labelled ``unknown``, at a confidence calibrated on
+held-out examples, and a prediction counts only if the words share enough
+n-grams with a notice of that family.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +56,17 @@ MENTION = re.compile(r"licen[sc]e|spdx|copyright|rights reserved|permission is h
                      r"|free software|\bcc0|\bcc by", re.IGNORECASE)
 MENTIONS = ("licen", "spdx", "copyright", "rights reserved", "permission is hereby", "redistribution and use",
             "public domain", "free software", "cc0", "cc by")
+WORD = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9]|[A-Za-z0-9]")
+REACH = 1000  # characters on either side of a mention that may belong to its notice
 FEATURES = 2**13
 
 
 def ngrams(paragraph: str) -> set[str]:
     """Word n-grams of one to three words, lower-cased."""
-    words = re.findall(r"[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]", paragraph.lower())
+    return word_ngrams([word.lower() for word in WORD.findall(paragraph)])
+
+
+def word_ngrams(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
@@ -140,16 +148,10 @@ def mentions(text: str) -> bool:
 
 
 def paragraphs_of(text: str) -> list[tuple[int, str]]:
-    """Start and text of each line that mentions a licence; long lines as the words around each mention."""
+    """Start and text of each line that mentions a licence."""
     found, start = [], 0
     for line in text.split("\n"):
-        if len(line) > 2000:
-            end = 0
-            for m in MENTION.finditer(line):
-                if m.start() >= end:
-                    begin, end = max(end, m.start() - 200), m.end() + 400
-                    found.append((start + begin, line[begin:end]))
-        elif mentions(line) and MENTION.search(line):
+        if mentions(line) and MENTION.search(line):
             found.append((start, line))
         start += len(line) + 1
     return found
@@ -159,6 +161,9 @@ class LicenceScanner:
     def __init__(self, weights: np.ndarray, least: float):
         self.weights, self.least = weights, least
         self.notices = [[ngrams(n) for n in notices] for notices in NOTICES.values()]
+        # N-grams of each notice, and the words it may take up with a few others in between.
+        self.widths = [(ngrams(n), len(WORD.findall(n)) * 3 // 2) for notices in NOTICES.values() for n in notices]
+        self.widest = max(width for _, width in self.widths)
 
     def classify(self, paragraph: str) -> tuple[str, float]:
         """Family and probability of one paragraph; ``unknown`` where unsure or unlike every notice of the family."""
@@ -172,18 +177,54 @@ class LicenceScanner:
         sure = best != UNKNOWN and chance[best] >= self.least and alike >= 0.5
         return FAMILIES[best if sure else UNKNOWN], float(chance[best])
 
+    def notice_at(self, words: list[str], at: int) -> tuple[int, str, float]:
+        """First word, family and probability of the notice that holds word ``at``, or else of one beside it."""
+        around, likely = word_ngrams(words), []
+        for notice, width in self.widths:
+            if 2 * len(around & notice) < len(notice):
+                continue
+            alike, first = max((len(notice & word_ngrams(words[i:i + width])), i) for i in range(max(0, at - width + 1), at + 1))
+            if 2 * alike >= len(notice):
+                end = min(first + width, len(words))
+                while len(notice & word_ngrams(words[first:end - 1])) == alike:
+                    end -= 1
+                while len(notice & word_ngrams(words[first + 1:end])) == alike:
+                    first += 1
+                likely.append((first <= at < end, alike / len(notice), first, end))
+        for _, _, first, end in sorted(likely, reverse=True):
+            family, chance = self.classify(" ".join(words[first:end]))
+            if family != "unknown":
+                return first, family, chance
+        return at, "unknown", self.classify(" ".join(words[max(0, at - 8):at + 9]))[1]
+
+    def families_of(self, paragraph: str) -> list[tuple[int, str, float]]:
+        """Start, name and probability of each family that a paragraph mentions, where it does so first."""
+        found, judged = {}, {}
+        for m in MENTION.finditer(paragraph):
+            near = list(WORD.finditer(paragraph, max(0, m.start() - REACH), m.end() + REACH))
+            at = max(0, bisect_right([w.start() for w in near], m.start()) - 1)
+            near, at = near[max(0, at - self.widest):at + self.widest], min(at, self.widest)
+            words = tuple(w[0].lower() for w in near)
+            if (words, at) not in judged:
+                judged[words, at] = self.notice_at(list(words), at)
+            first, family, chance = judged[words, at]
+            found.setdefault(family, (near[first].start(), family, chance))
+        return sorted(found.values())
+
     def scan(self, text: str | None) -> list[dict]:
         if not text or not mentions(text):
             return []
-        return [dict(zip(("start", "family", "probability"), (start, *self.classify(p)))) for start, p in paragraphs_of(text)]
+        return [{"start": start + first, "family": family, "probability": chance}
+                for start, paragraph in paragraphs_of(text) for first, family, chance in self.families_of(paragraph)]
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence paragraphs of every whole text.
 
     Returns the id, ``paragraphs`` (start in code points, family and probability
-    of each paragraph that mentions a licence) and ``licences``, the distinct
-    known families in order of name. Null and empty texts have none.
+    of each family that a paragraph mentions, at its first notice there) and
+    ``licences``, the distinct known families in order of name. Null and empty
+    texts have none.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_classifier())
 
