@@ -35,7 +35,12 @@ NOTICES = {
     "GPL": ("This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
-    "LGPL": ("Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"),
+    "LGPL": ("Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"),
+    "AGPL": ("Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-or-later",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation"),
     "BSD": ("Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
@@ -51,11 +56,14 @@ NOTICES = {
 }
 FAMILIES = (*NOTICES, "unknown")
 UNKNOWN = len(NOTICES)
-# Every notice holds one of these; other paragraphs are not licence text.
-MENTION = re.compile(r"licen[sc]e|spdx|copyright|rights reserved|permission is hereby|redistribution and use|public domain"
-                     r"|free software|\bcc0|\bcc by", re.IGNORECASE)
-MENTIONS = ("licen", "spdx", "copyright", "rights reserved", "permission is hereby", "redistribution and use",
-            "public domain", "free software", "cc0", "cc by")
+# Every notice holds one of these; other paragraphs are not licence text. Line ends and comment marks may part the words.
+MENTION = re.compile(r"licen[sc]e|spdx|copyright|rights\W+reserved|permission\W+is\W+hereby|redistribution\W+and\W+use"
+                     r"|public\W+domain|free\W+software|\bcc0|\bcc\W+by", re.IGNORECASE)
+MENTIONS = ("licen", "spdx", "copyright", "reserved", "hereby", "redistribution", "domain", "software", "cc")
+# Lines without letters and digits part paragraphs, so an empty comment line does too.
+BREAK = re.compile(r"\n[\W_]*\n")
+# Comment marks made of letters; other marks are never part of a word.
+COMMENT_WORD = re.compile(r"^[ \t]*(?:dnl|rem|c)(?=[ \t])", re.IGNORECASE | re.MULTILINE)
 WORD = re.compile(r"[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9]|[A-Za-z0-9]")
 REACH = 1000  # characters on either side of a mention that may belong to its notice
 FEATURES = 2**13
@@ -148,13 +156,11 @@ def mentions(text: str) -> bool:
 
 
 def paragraphs_of(text: str) -> list[tuple[int, str]]:
-    """Start and text of each line that mentions a licence."""
-    found, start = [], 0
-    for line in text.split("\n"):
-        if mentions(line) and MENTION.search(line):
-            found.append((start, line))
-        start += len(line) + 1
-    return found
+    """Start and text of each paragraph that mentions a licence, with comment marks made of letters blanked out."""
+    text = COMMENT_WORD.sub(lambda m: " " * len(m[0]), text)
+    starts = [0, *(m.end() for m in BREAK.finditer(text))]
+    found = [(start, text[start:end]) for start, end in zip(starts, [*starts[1:], len(text)])]
+    return [(start, paragraph) for start, paragraph in found if mentions(paragraph) and MENTION.search(paragraph)]
 
 
 class LicenceScanner:
