@@ -2,10 +2,11 @@
 
 Three patterns catch assignments such as ``token = ...``, cloud access keys and
 long hexadecimal strings. Secrets of other shapes are tagged by a linear-chain
-conditional random field: every token near a suspicious run of characters gets
-the tag begin, inside or outside from its shape, its neighbours and the text it
-stands in, and the best sequence of tags is decoded by Viterbi. Tokens that are
-not part of such a run are always outside, so most of a text needs no decoding.
+conditional random field: every token near a suspicious run of characters, or
+near a value that follows a credential word such as ``pwd``, gets the tag begin,
+inside or outside from its shape, its neighbours and the text it stands in, and
+the best sequence of tags is decoded by Viterbi. Tokens that are part of neither
+are always outside, so most of a text needs no decoding.
 
 The model is trained when a scan starts, on lines made up by
 :func:`training_lines`; no real credential is involved.
@@ -32,6 +33,17 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # A run that may hold a secret of another shape: long, with a digit and a letter.
 SUSPICIOUS = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+# Words that announce a credential, by what usually follows them; on their own, after a mark or in camel case.
+CREDENTIAL_WORDS = {"pass": ("pass", "pwd", "passwd", "password", "passphrase", "passcode", "secret"),
+                    "key": ("key", "auth", "authorization", "credential", "credentials"), "bearer": ("bearer",)}
+KIND_OF_WORD = {word: kind for kind, words in CREDENTIAL_WORDS.items() for word in words}
+CREDENTIAL = (f"(?:(?<![A-Za-z])(?i:{'|'.join(KIND_OF_WORD)})|(?<=[a-z])(?:{'|'.join(map(str.capitalize, KIND_OF_WORD))}))"
+              "(?![A-Za-z0-9])")
+CREDENTIAL_WORD = re.compile(CREDENTIAL)
+# The value after a credential word: quoted, or up to white space without closing punctuation.
+VALUE = re.compile(CREDENTIAL + r"""["']?(?:[^\S\n]*(?::=|=>|[:=])[^\S\n]*|[^\S\n]+)"""
+                   r"""(?=(?P<quote>["'])(?P<quoted>[^\n]+?)(?P=quote)|["']?(?P<bare>\S*[^\s.,;:)\]}>"']))""")
+LINKS = frozenset(":=>\"'")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
 CONTEXT = 48
@@ -57,11 +69,29 @@ def shape(token: str) -> str:
     return f"{kinds or token}{min(len(token), 40) // 4}:{min(changes, 6)}"
 
 
+def leads_of(tokens: list[str]) -> list[str]:
+    """For each token the kind of credential word right before it, with ``=`` if marks link the two, and whether a quote opens."""
+    leads, lead = [], ""
+    for token in tokens:
+        leads.append(lead)
+        word = CREDENTIAL_WORD.search(token)
+        if word:
+            lead = KIND_OF_WORD[word[0].lower()]
+        elif token not in LINKS:
+            lead = ""
+        elif lead and token in ":=":
+            lead = lead.rstrip("=") + "="
+        elif lead.endswith("=") and token in "\"'":
+            lead += "quoted"
+    return leads
+
+
 def token_features(tokens: list[str], of_text: str) -> np.ndarray:
     """Hashed features of each token: own shape, neighbouring words and shapes, and the kind of text."""
     shapes = ["^", "^", *map(shape, tokens), "$"]
     words = ["^", "^", *(t.lower() if len(t) < 12 else "~" for t in tokens), "$"]
-    rows = [(f"s{shapes[i]}", f"p{shapes[i - 1]}", f"n{shapes[i + 1]}", f"w{words[i]}", f"q{words[i - 1]}",
+    leads = ["", "", *leads_of(tokens)]
+    rows = [(f"g{leads[i]}", f"g{leads[i]}s{shapes[i]}", f"g{leads[i]}w{words[i]}", f"s{shapes[i]}", f"p{shapes[i - 1]}", f"n{shapes[i + 1]}", f"w{words[i]}", f"q{words[i - 1]}",
              f"r{words[i - 2]}", f"x{words[i + 1]}", f"q{words[i - 1]}s{shapes[i]}", f"{of_text}s{shapes[i]}")
             for i in range(2, len(tokens) + 2)]
     return np.array([[_hashed(f) for f in row] for row in rows], dtype=np.int64)
@@ -85,7 +115,8 @@ def training_lines(count: int = 1500, seed: int = 7) -> list[tuple[str, int, int
     rng = np.random.default_rng(seed)
     alphabets = {"mixed": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
                  "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "lower": "abcdefghijklmnopqrstuvwxyz0123456789",
-                 "hex": "0123456789abcdef", "digits": "0123456789", "letters": "abcdefghijklmnopqrstuvwxyz"}
+                 "hex": "0123456789abcdef", "digits": "0123456789",
+                 "cased": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "letters": "abcdefghijklmnopqrstuvwxyz"}
 
     def run(alphabet: str, low: int, high: int) -> str:
         return "".join(rng.choice(list(alphabets[alphabet]), rng.integers(low, high)))
@@ -113,6 +144,44 @@ def training_lines(count: int = 1500, seed: int = 7) -> list[tuple[str, int, int
                          "chapter-" + run("digits", 1, 3) + "-" + run("letters", 5, 12), run("letters", 12, 24) + run("digits", 1, 3),
                          "id " + "-".join([run("hex", 8, 9), run("hex", 4, 5), run("hex", 4, 5), run("hex", 12, 13)]))
             lines.append((f"{before} {plain} {after}", 0, 0))
+
+    def chosen() -> str:
+        """A password as people choose them."""
+        word = run("letters", 3, 9)
+        return pick(run("letters", 6, 13), run("letters", 8, 30), word + run("digits", 1, 5), word.capitalize() + run("digits", 1, 5),
+                    run("mixed", 6, 20), run("digits", 4, 11), word + run("digits", 1, 4) + pick(*"&!@#$%^*?-_.+") + run("letters", 2, 8),
+                    word + pick(*"&!@#$%^*?-_.+") + run("mixed", 1, 8), run("mixed", 2, 10) + pick(*"&!@#$%^*?-_.+") + run("digits", 1, 4),
+                    run("letters", 1, 3).upper() + run("digits", 1, 2) + word + run("digits", 1, 3) + run("letters", 1, 5))
+
+    def machine_made() -> str:
+        return pick(run("letters", 16, 36), run("cased", 14, 40), run("mixed", 10, 40),
+                    run("mixed", 5, 12) + pick(*"&!@#$%^*?~.") + run("mixed", 5, 12))
+
+    for i in range(count):
+        before, after = words(4), words(4)
+        kind = pick(*CREDENTIAL_WORDS)
+        lead, link = pick(*CREDENTIAL_WORDS[kind]), pick(" = ", ": ", "=", ' = "', '": "')
+        lead = pick(lead, lead, lead.capitalize(), lead.upper())
+        if i % 2:
+            value = chosen() if kind == "pass" else machine_made()
+            if kind == "bearer" or i % 8 == 1:
+                link, value = " ", machine_made()
+            start = len(f"{before} {lead}{link}")
+            close = '"' if link.endswith('"') else ""
+            if close and kind == "pass" and i % 3:
+                value = " ".join(run("letters", 3, 9) for _ in range(4))
+            lines.append((f"{before} {lead}{link}{value}{close} {after}", start, start + len(value)))
+        else:
+            word = run("letters", 1, 16)
+            value = pick(word, word, word.capitalize(), run("digits", 1, 4), f"{word}.{run('letters', 2, 9)}",
+                         f"{word}({run('letters', 0, 6)})")
+            if i % 4 == 0:
+                link = " "
+            elif kind == "pass":
+                value = pick("true", "false", "none", "None", "null", "yes", "no", "required", "optional", "string", "str", "hidden",
+                             "***", "$" + word.upper(), "{" + word + "}", "<" + word + ">", f"{word}({run('letters', 0, 6)})",
+                             run("letters", 1, 5), run("digits", 1, 3))
+            lines.append((f"{before} {lead}{link}{value} {after}", 0, 0))
     return lines
 
 
@@ -182,26 +251,36 @@ def best_tags(score: np.ndarray, moves: np.ndarray, free: list[bool]) -> list[in
     return tags[::-1]
 
 
+def credential_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of each value that follows a credential word, whatever its length and characters."""
+    lowered = text.lower()
+    if not any(word in lowered for word in ("pass", "pwd", "secret", "key", "auth", "credential", "bearer")):
+        return []
+    return [m.span("quoted" if m["quoted"] else "bare") for m in VALUE.finditer(text)]
+
+
 def find_secrets(text: str | None, weights: np.ndarray, moves: np.ndarray) -> list[tuple[int, int, int]]:
     """All secrets of a text as ``(start, kind number, end)``, in order; pattern matches come first on ties.
 
-    Spans of the random field are added where they touch no pattern match.
+    Spans of the random field are added for suspicious runs that touch no pattern
+    match, and for values after credential words that no match covers whole. Such
+    a value is a secret as a whole or not at all.
     """
     if not text:
         return []
     spans = base_spans(text)
-    taken, added, about = list(spans), [], None
-    for run in SUSPICIOUS.finditer(text):
-        if any(a < run.end() and run.start() < b for a, _, b in taken):
-            continue
+    values = [(start, end) for start, end in credential_values(text) if not any(a <= start and end <= b for a, _, b in spans)]
+    taken, added, about = [(a, b) for a, _, b in spans] + values, [], None
+    runs = [m.span() for m in SUSPICIOUS.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    for whole, (start, end) in [(True, value) for value in values] + [(False, run) for run in runs]:
         about = about or kind_of_text(text)
-        begin = max(0, run.start() - CONTEXT, text.rfind("\n", 0, run.start()) + 1)
-        tokens = [(m.start() + begin, m.end() + begin) for m in TOKEN.finditer(text[begin:run.end() + CONTEXT].split("\n")[0])]
+        begin = max(0, start - CONTEXT, text.rfind("\n", 0, start) + 1)
+        tokens = [(m.start() + begin, m.end() + begin) for m in TOKEN.finditer(text[begin:end + CONTEXT].split("\n")[0])]
         score = weights[token_features([text[a:b] for a, b in tokens], about)].sum(axis=1)
-        tags = best_tags(score, moves, [run.start() <= a and b <= run.end() for a, b in tokens])
+        tags = best_tags(score, moves, [start <= a and b <= end for a, b in tokens])
         inside = [span for span, tag in zip(tokens, tags) if tag != OUTSIDE]
         if inside:
-            added.append((inside[0][0], 3, inside[-1][1]))
+            added.append((start, 3, end) if whole else (inside[0][0], 3, inside[-1][1]))
     return sorted(spans + added)
 
 
