@@ -1,13 +1,14 @@
-"""Removing byte strings that a corpus holds more than once, with a sampled suffix array.
+"""Removing byte strings that a corpus holds more than once, by anchored fingerprints.
 
-A full suffix array holds one entry per byte. Here only sampled suffixes are
-sorted. Every string of ``length`` bytes chooses one of its own short substrings
+A suffix array would hold and sort one entry per byte. Here no suffixes are
+sorted; hashes of sampled runs of bytes take their place, since only equality
+matters for finding repeats. Every string of ``length`` bytes chooses one of its own short substrings
 as its anchor (the one with the smallest hash), so equal strings have equal
 anchors at equal offsets, and neighbouring strings mostly share one. An entry is
 an anchor with the run of strings that chose it.
 
-1. Entries are range-partitioned at sampled splitters by anchor, then by the
-   bytes of the whole run, then by position, and each bucket is sorted. An entry
+1. Entries are range-partitioned at sampled splitters by a hash of the anchor,
+   then by a hash of the whole run, then by position, and each bucket is sorted. An entry
    equal to the one before it repeats that entry's whole run. Position is part of
    the order, so entries of a passage that occurs everywhere fill several buckets.
 2. Where runs share an anchor but not all bytes, as beside an edit, the first run
