@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.session import run_folder
 
@@ -35,3 +36,14 @@ def stored_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sample_rows(df: DataFrame, by: list[str], rows: int, total: int) -> list[Row]:
+    """At most ``rows`` rows of a table of ``total`` rows, the same ones at every run.
+
+    They are those with the lowest hashes of the columns ``by``. Higher hashes are
+    left out before the sort, so the tasks together send about ``rows`` rows to the driver.
+    """
+    draw = F.xxhash64(*by)
+    share = min(1.0, (1.2 * rows + 100) / max(total, 1))
+    return df.where(draw <= F.lit(int(-(2**63) + share * (2**64 - 2048)))).orderBy(draw).limit(rows).collect()
