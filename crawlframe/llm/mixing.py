@@ -25,6 +25,7 @@ from crawlframe.llm.storage import stored
 from crawlframe.tables import read_table
 
 SECTIONS = 16
+ADDED = ("mix_pass", "mix_tokens", "mix_place")
 WHOLE, NOTHING = 2**63 - 1, -(2**63)
 
 
@@ -79,7 +80,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     (0 for the first reading), ``mix_tokens`` (white-space separated words; 0 for
     null texts) and ``mix_place``, between 0 and 1: sorted by it, every stretch of
     the output holds the sources at their weights. Without a ``budget`` in tokens
-    no document is left out. Rows with equal ids are read alike.
+    no document is left out. Rows with equal ids are read alike. Columns of ``docs``
+    with the names of the new ones are replaced.
     """
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -120,7 +122,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     passes = F.sequence(F.lit(0), (F.col("full") + again - 1).cast("int"))
     return (read.where(F.col("full") + again > 0)
             .select("*", F.explode(passes).alias("mix_pass"))
-            .select(*(F.col(f"`doc.{c}`").alias(c) for c in docs.columns), "mix_pass", F.col("tokens").alias("mix_tokens"),
+            .select(*(F.col(f"`doc.{c}`").alias(c) for c in docs.columns if c not in ADDED), "mix_pass", F.col("tokens").alias("mix_tokens"),
                     F.coalesce(F.least(F.lit(1.0), (F.col("mix_pass") * F.col("source_tokens") + position)
                                        / F.nullif(F.col("target"), F.lit(0.0))), F.lit(0.0)).alias("mix_place")))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.batches import ship_by_value
-from crawlframe.llm.storage import stored
+from crawlframe.llm.storage import sample_rows, stored
 from crawlframe.llm.text_stats import COUNTS, document_stats, text_counts
 from crawlframe.tables import read_table
 
@@ -129,8 +129,8 @@ def fit_quality_model(stats: DataFrame, train_rows: int = 20_000) -> QualityMode
         return QualityModel(np.zeros(BUCKETS), 0.0)
     posterior = fit_labellers(np.array([r.votes for r in seen]), np.array([r["count"] for r in seen], dtype=float))
     good_of = {tuple(r.votes): p for r, p in zip(seen, posterior)}
-    rows = voted.orderBy(F.xxhash64("doc_id", *COUNTS)).limit(train_rows).select("votes", *COUNTS).collect()
-    return train_scorer(np.array([r[1:] for r in rows], dtype=np.int64), np.array([good_of[tuple(r.votes)] for r in rows]))
+    rows = sample_rows(voted.select("votes", "doc_id", *COUNTS), ["doc_id", *COUNTS], train_rows, sum(r["count"] for r in seen))
+    return train_scorer(np.array([r[2:] for r in rows], dtype=np.int64), np.array([good_of[tuple(r.votes)] for r in rows]))
 
 
 def score_counts(stats: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

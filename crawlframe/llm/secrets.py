@@ -6,7 +6,9 @@ conditional random field: every token near a suspicious run of characters, or
 near a value that follows a credential word such as ``pwd``, gets the tag begin,
 inside or outside from its shape, its neighbours and the text it stands in, and
 the best sequence of tags is decoded by Viterbi. Tokens that are part of neither
-are always outside, so most of a text needs no decoding.
+are always outside, so most of a text needs no decoding. Secrets of a fixed form
+need no model: private-key blocks, signed tokens and passwords in connection
+addresses.
 
 The model is trained when a scan starts, on lines made up by
 :func:`training_lines`; no real credential is involved.
@@ -15,6 +17,9 @@ The model is trained when a scan starts, on lines made up by
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,11 +31,15 @@ from crawlframe.tables import read_table
 
 ship_by_value(__name__)
 
-KINDS = ("assign", "access", "hex", "model")
+KINDS = ("assign", "access", "hex", "model", "form")
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
+# Secrets of a fixed form: a private key, a signed token, and the password in ``scheme://user:password@host``.
+FORMS = {"PRIVATE KEY": re.compile(r"(?P<secret>-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----).)*(?:-----END [A-Z ]*PRIVATE KEY-----)?)", re.DOTALL),
+         "eyJ": re.compile(r"(?<![\w-])(?P<secret>eyJ[\w-]+\.[\w-]+\.[\w-]*)", re.ASCII),
+         "://": re.compile(r"""://[^\s/:@"']*:(?P<secret>[^\s/@"']+)@""")}
 # A run that may hold a secret of another shape: long, with a digit and a letter.
 SUSPICIOUS = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 # Words that announce a credential, by what usually follows them; on their own, after a mark or in camel case.
@@ -40,9 +49,9 @@ KIND_OF_WORD = {word: kind for kind, words in CREDENTIAL_WORDS.items() for word
 CREDENTIAL = (f"(?:(?<![A-Za-z])(?i:{'|'.join(KIND_OF_WORD)})|(?<=[a-z])(?:{'|'.join(map(str.capitalize, KIND_OF_WORD))}))"
               "(?![A-Za-z0-9])")
 CREDENTIAL_WORD = re.compile(CREDENTIAL)
-# The value after a credential word: quoted, or up to white space without closing punctuation.
+# The value after a credential word: quoted, or up to white space, a comma, bracket or quote, without closing punctuation.
 VALUE = re.compile(CREDENTIAL + r"""["']?(?:[^\S\n]*(?::=|=>|[:=])[^\S\n]*|[^\S\n]+)"""
-                   r"""(?=(?P<quote>["'])(?P<quoted>[^\n]+?)(?P=quote)|["']?(?P<bare>\S*[^\s.,;:)\]}>"']))""")
+                   r"""(?=(?P<quote>["'])(?P<quoted>[^\n]+?)(?P=quote)|["']?(?P<bare>[^\s,;()\[\]{}<>"']*[^\s,;()\[\]{}<>"'.:]))""")
 LINKS = frozenset(":=>\"'")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
@@ -97,6 +106,7 @@ def token_features(tokens: list[str], of_text: str) -> np.ndarray:
     return np.array([[_hashed(f) for f in row] for row in rows], dtype=np.int64)
 
 
+@lru_cache(1 << 16)
 def _hashed(feature: str) -> int:
     value = 2166136261
     for byte in feature.encode():
@@ -173,7 +183,7 @@ def training_lines(count: int = 1500, seed: int = 7) -> list[tuple[str, int, int
             lines.append((f"{before} {lead}{link}{value}{close} {after}", start, start + len(value)))
         else:
             word = run("letters", 1, 16)
-            value = pick(word, word, word.capitalize(), run("digits", 1, 4), f"{word}.{run('letters', 2, 9)}",
+            value = pick(word, word, word.capitalize(), run("digits", 1, 12), f"{word}.{run('letters', 2, 9)}",
                          f"{word}({run('letters', 0, 6)})")
             if i % 4 == 0:
                 link = " "
@@ -182,6 +192,17 @@ def training_lines(count: int = 1500, seed: int = 7) -> list[tuple[str, int, int
                              "***", "$" + word.upper(), "{" + word + "}", "<" + word + ">", f"{word}({run('letters', 0, 6)})",
                              run("letters", 1, 5), run("digits", 1, 3))
             lines.append((f"{before} {lead}{link}{value} {after}", 0, 0))
+
+    # Records in compact JSON, where numbers and words after a credential word are ordinary members.
+    for i in range(count // 5):
+        lead, word = pick("key", "key", "auth", "pass"), run("letters", 3, 9)
+        opening = f'{{"{word}":"{run("letters", 3, 8)}{run("digits", 1, 6)}","{lead}":'
+        ending = f',"{run("letters", 3, 8)}":"{word}{run("digits", 1, 6)}"}}'
+        if i % 3:
+            lines.append((opening + (run("digits", 1, 4 if lead == "pass" else 12) if i % 2 else f'"{run("letters", 2, 6)}"') + ending, 0, 0))
+        else:
+            value = chosen() if lead == "pass" else machine_made()
+            lines.append((f'{opening}"{value}"{ending}', len(opening) + 1, len(opening) + 1 + len(value)))
     return lines
 
 
@@ -236,9 +257,9 @@ def train_field(steps: int = 80, rate: float = 0.3) -> tuple[np.ndarray, np.ndar
     return weights, moves
 
 
-def best_tags(score: np.ndarray, moves: np.ndarray, free: list[bool]) -> list[int]:
+def best_tags(score: np.ndarray, moves: np.ndarray, free: np.ndarray) -> list[int]:
     """Viterbi: the best tags of one sequence in which tokens that are not ``free`` stay outside."""
-    score = np.where(np.array(free)[:, None] | (np.arange(3) == OUTSIDE), score, -1e9)
+    score = np.where(free[:, None] | (np.arange(3) == OUTSIDE), score, -1e9)
     best, came = score[0] + np.array([0, -1e9, 0]), []
     for row in score[1:]:
         options = best[:, None] + moves
@@ -259,29 +280,69 @@ def credential_values(text: str) -> list[tuple[int, int]]:
     return [m.span("quoted" if m["quoted"] else "bare") for m in VALUE.finditer(text)]
 
 
+class Cover:
+    """Which stretches of a text a set of spans covers or touches."""
+
+    def __init__(self, spans: list[tuple[int, int]]) -> None:
+        spans = sorted(spans)
+        self.starts, self.ends = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+
+    def holds(self, start: int, end: int) -> bool:
+        before = bisect_right(self.starts, start)
+        return before > 0 and self.ends[before - 1] >= end
+
+    def touches(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def stretches(text: str, places: list[tuple[int, int, bool]]) -> list[tuple[int, int, list[tuple[int, int, bool]]]]:
+    """Places with their surroundings on the same line; those whose surroundings overlap share a stretch."""
+    out = []
+    for start, end, whole in sorted(places):
+        low, high = max(0, start - CONTEXT), end + CONTEXT
+        low = max(low, text.rfind("\n", low, start) + 1)
+        stop = text.find("\n", end, high)
+        high = min(len(text), high if stop < 0 else stop)
+        if out and low < out[-1][1]:
+            out[-1][2].append((start, end, whole))
+            out[-1] = (out[-1][0], max(high, out[-1][1]), out[-1][2])
+        else:
+            out.append((low, high, [(start, end, whole)]))
+    return out
+
+
 def find_secrets(text: str | None, weights: np.ndarray, moves: np.ndarray) -> list[tuple[int, int, int]]:
     """All secrets of a text as ``(start, kind number, end)``, in order; pattern matches come first on ties.
 
-    Spans of the random field are added for suspicious runs that touch no pattern
+    Spans of the random field are added for suspicious runs that touch no other
     match, and for values after credential words that no match covers whole. Such
-    a value is a secret as a whole or not at all.
+    a value is a secret as a whole or not at all. Every stretch of text is decoded
+    once, so the time grows with the length of the text.
     """
     if not text:
         return []
     spans = base_spans(text)
-    values = [(start, end) for start, end in credential_values(text) if not any(a <= start and end <= b for a, _, b in spans)]
-    taken, added, about = [(a, b) for a, _, b in spans] + values, [], None
-    runs = [m.span() for m in SUSPICIOUS.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
-    for whole, (start, end) in [(True, value) for value in values] + [(False, run) for run in runs]:
-        about = about or kind_of_text(text)
-        begin = max(0, start - CONTEXT, text.rfind("\n", 0, start) + 1)
-        tokens = [(m.start() + begin, m.end() + begin) for m in TOKEN.finditer(text[begin:end + CONTEXT].split("\n")[0])]
+    spans += [(m.start("secret"), 4, m.end("secret")) for sign, form in FORMS.items() if sign in text for m in form.finditer(text)]
+    matched = Cover([(a, b) for a, _, b in spans])
+    values = [value for value in credential_values(text) if not matched.holds(*value)]
+    taken = Cover([(a, b) for a, _, b in spans] + values)
+    runs = [m.span() for m in SUSPICIOUS.finditer(text) if not taken.touches(*m.span())]
+    places = [(*value, True) for value in values] + [(*run, False) for run in runs]
+    about = kind_of_text(text) if places else ""
+    for low, high, inside in stretches(text, places):
+        tokens = [(m.start() + low, m.end() + low) for m in TOKEN.finditer(text[low:high])]
+        at = [(bisect_left(tokens, (start,)), bisect_left(tokens, (end,)), start, end, whole) for start, end, whole in inside]
+        free = np.zeros(len(tokens), dtype=bool)
+        for first, last, *_ in at:
+            free[first:last] = True
         score = weights[token_features([text[a:b] for a, b in tokens], about)].sum(axis=1)
-        tags = best_tags(score, moves, [start <= a and b <= end for a, b in tokens])
-        inside = [span for span, tag in zip(tokens, tags) if tag != OUTSIDE]
-        if inside:
-            added.append((start, 3, end) if whole else (inside[0][0], 3, inside[-1][1]))
-    return sorted(spans + added)
+        tags = best_tags(score, moves, free)
+        for first, last, start, end, whole in at:
+            found = [i for i in range(first, last) if tags[i] != OUTSIDE]
+            if found:
+                spans.append((start, 3, end) if whole else (tokens[found[0]][0], 3, tokens[found[-1]][1]))
+    return sorted(spans)
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
