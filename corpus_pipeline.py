@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlframe.llm import bpe, jaccard_join, mixing, quality_model, secrets
 from crawlframe.llm.storage import stored
@@ -33,8 +34,13 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document once, and documents of smaller sources again until their source reaches its weight."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Every document once, and documents of smaller sources again until their source reaches its weight.
+
+    The rows come in the order of the mixture, so every file holds the sources at their weights.
+    """
+    packed = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    mixed = mixing.mix_sources(packed, max_repeats=2.0).select("document", "mix_place")
+    return mixed.repartitionByRange("mix_place").sortWithinPartitions("mix_place").select("document.*")
 
 
 def token_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
