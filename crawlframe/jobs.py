@@ -18,8 +18,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators import extract, planning, records, results, state, stats, stops
-from crawlframe.plans import crawl, reports
+from crawlframe.operators import extract, planning, queues, records, results, state, stats, stops
+from crawlframe.operators import html_items as html
+from crawlframe.plans import crawl, dispatch, listings, reports
 from crawlframe.session import run_folder
 from crawlframe.sources import archive, configs, files
 from crawlframe.tables import read_table
@@ -91,6 +92,10 @@ def nothing_new_stop(spark: SparkSession, folder: str) -> DataFrame:
                                   _t(spark, folder, "seen_details"))
 
 
+def same_items_stop(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.same_items_stop(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
+
+
 def page_manifest(spark: SparkSession, folder: str, now: datetime | None = None,
                   root: str | None = None) -> DataFrame:
     """Write the archive, then the manifest, of every accepted page; return the manifest."""
@@ -123,6 +128,10 @@ def html_links(spark: SparkSession, folder: str) -> DataFrame:
     return extract.html_links(_t(spark, folder, "pages"))
 
 
+def html_items(spark: SparkSession, folder: str) -> DataFrame:
+    return html.html_items(_t(spark, folder, "pages"))
+
+
 def attach_rules(spark: SparkSession, folder: str) -> DataFrame:
     joined = extract.attach_rules(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
     return joined.select("source_id", "round", "page", "list_path", "url_path", "params")
@@ -208,6 +217,26 @@ def message_routing(spark: SparkSession, folder: str, root: str | None = None) -
             .select("queue", "message_id", "ts"))
 
 
+# Exchange types of the crawl's broker, and queues that listen to more than one routing key.
+EXCHANGE_TYPES = {"crawl.direct": queues.TOPIC, "crawl.fanout": queues.FANOUT}
+LISTENERS = (("all_lists", "crawl.direct", "crawl.list.*"), ("everything", "crawl.direct", "crawl.#"),
+             ("results", "crawl.direct", "#.result"))
+
+
+def topic_routing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Route messages by the types of their exchanges; write them partitioned by queue and return them."""
+    listeners = spark.createDataFrame(LISTENERS, "queue string, exchange string, routing_key string")
+    bindings = _t(spark, folder, "queue_bindings").select(*listeners.columns).unionByName(listeners)
+    path = os.path.join(root or run_folder(spark, "topics"), "messages")
+    queues.topic_routing(_t(spark, folder, "queue_messages"), bindings, EXCHANGE_TYPES).write.partitionBy("queue").parquet(path)
+    return (spark.read.schema("message_id string, ts timestamp, queue string").parquet(path)
+            .select("queue", "message_id", "ts"))
+
+
+def delivery_order(spark: SparkSession, folder: str) -> DataFrame:
+    return queues.delivery_order(_t(spark, folder, "queue_messages"), _t(spark, folder, "queue_bindings"))
+
+
 def queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return stats.queue_backlog(_t(spark, folder, "queue_messages"), _t(spark, folder, "queue_bindings"))
 
@@ -236,6 +265,30 @@ def source_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.source_drift(_stored_rounds(spark, folder), _t(spark, folder, "site_configs"))
 
 
+def listing_changes(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Append the changes of every round to the change feed, each once, and return the feed."""
+    path = os.path.join(root or run_folder(spark, "changes"), "listing_changes")
+    changes = listings.listing_changes(_stored_rounds(spark, folder), _t(spark, folder, "site_configs"))
+    archive.append_new(spark, changes, path, ["source_id", "round", "detail_key"])
+    return spark.read.schema(changes.schema).parquet(path)
+
+
+def repair_list_rules(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the links that repaired rules recover to a new folder, and return the repairs."""
+    repaired, links = listings.repair_list_rules(_stored_rounds(spark, folder), _t(spark, folder, "site_configs"))
+    links.write.parquet(os.path.join(root or run_folder(spark, "repairs"), "links"))
+    return repaired
+
+
+def infer_url_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.infer_url_rules(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"),
+                                    _t(spark, folder, "seen_details"))
+
+
+def worker_plan(spark: SparkSession, folder: str, workers: int = 5) -> DataFrame:
+    return dispatch.worker_plan(_t(spark, folder, "site_configs"), _t(spark, folder, "page_fetches"), workers)
+
+
 def crawl_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return reports.crawl_completeness(_t(spark, folder, "page_fetches"), _t(spark, folder, "site_configs"))
 

@@ -35,7 +35,7 @@ BLOCK_KEY = ["source_id", "round", "block"]
 # sequential work, so it bounds the rows one window partition can hold.
 BLOCK_PAGES = 4096
 
-STOP_REASONS = ("repeated", "failed", "nothing_new", "exhausted")
+STOP_REASONS = ("repeated", "failed", "nothing_new", "same_items", "exhausted")
 
 
 def is_ok(status: Column | None = None) -> Column:
@@ -144,7 +144,7 @@ def stops_from_flags(flagged: DataFrame, extra_flag: str | None = None) -> DataF
     ``requested`` counts pages up to and including the stop page (all pages
     when there is none); ``accepted`` counts 200 pages strictly before it.
     With ``extra_flag``, that boolean column is a third stop rule, checked after
-    repeats and failures.
+    repeats and failures; its name is the reason.
     """
     flags = [F.col("is_repeated"), F.col("is_failed")]
     if extra_flag:
@@ -166,7 +166,7 @@ def stops_from_flags(flagged: DataFrame, extra_flag: str | None = None) -> DataF
     reason = (F.when(F.col("stop_page").isNull(), F.lit("exhausted"))
               .when(F.col("_rep"), F.lit("repeated"))
               .when(F.col("_fail"), F.lit("failed"))
-              .otherwise(F.lit("nothing_new")))
+              .otherwise(F.lit(extra_flag)))
     return out.select(
         *CRAWL_KEY,
         "stop_page",
@@ -226,7 +226,7 @@ def stats_from_scan(scan: PageScan, stops: DataFrame) -> DataFrame:
             .select(
                 *CRAWL_KEY,
                 F.col("requested").alias("total"),
-                (F.col("accepted") + F.when(F.col("stop_reason").isin("repeated", "nothing_new"), 1).otherwise(0))
+                (F.col("accepted") + F.when(F.col("stop_reason").isin("repeated", "nothing_new", "same_items"), 1).otherwise(0))
                 .cast("long").alias("success"),
                 F.coalesce(F.col("fail"), F.array().cast("array<bigint>")).alias("fail"),
                 F.coalesce(F.col("_last_fail"), F.lit(-1).cast("bigint")).alias("last_fail"),

@@ -95,7 +95,7 @@ def redelivery_dedup(spark: SparkSession, source: str, root: str, delay: timedel
     return spark.read.parquet(out)
 
 
-def _batch_done(spark: SparkSession, path: str) -> bool:
+def batch_done(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
@@ -103,7 +103,7 @@ def _batch_done(spark: SparkSession, path: str) -> bool:
 
 def write_batch_once(df: DataFrame, path: str) -> None:
     """Write one micro-batch to its own folder unless a finished write is already there."""
-    if not _batch_done(df.sparkSession, path):
+    if not batch_done(df.sparkSession, path):
         df.write.mode("append").parquet(path)
 
 
@@ -158,7 +158,7 @@ def task_stream(spark: SparkSession, source: str, sources: DataFrame, root: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         out = os.path.join(root, "results", f"batch={batch_id}")
-        if _batch_done(batch.sparkSession, out):
+        if batch_done(batch.sparkSession, out):
             return
         doc = F.try_parse_json("body")
         tasks = batch.select("message_id", F.try_variant_get(doc, "$.detail_url", "string").alias("url"),
@@ -334,14 +334,6 @@ def track_crawl(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     source_id, round_ = key
     crawl, version = (json.loads(state.get[0]), state.get[1]) if state.exists else (None, 0)
     watermark = state.getCurrentWatermarkMs()
-    if state.hasTimedOut and (crawl is None or watermark > crawl["latest"] + IDLE_TIMEOUT_MS):
-        # A day without pages: the crawl is over. Its last counters are
-        # emitted once more, marked as holding nothing, and the state is dropped.
-        state.remove()
-        if crawl is not None:
-            yield pd.DataFrame([{"source_id": source_id, "round": round_, **crawl_summary(crawl),
-                                 "held_pages": 0, "version": version + 1}])
-        return
     for pdf in batches:
         if crawl is None:
             first = pdf.iloc[0]

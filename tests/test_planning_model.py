@@ -123,9 +123,10 @@ def captures_model(folder):
     keys = {}
     for r in model.read(folder, "site_configs").itertuples(index=False):
         url = r.request_params["api_url"]
-        if url is None or r.landing_url is None or r.pagination is None or r.pagination["start"] is None:
+        start = r.pagination["start"] if r.pagination is not None else None
+        if url is None or r.landing_url is None or (start is None and "{0}" in url):
             continue
-        keys.setdefault((r.landing_url, url.replace("{0}", str(int(r.pagination["start"])))), []).append(r.source_id)
+        keys.setdefault((r.landing_url, url if start is None else url.replace("{0}", str(int(start)))), []).append(r.source_id)
     out = []
     for c in model.read(folder, "header_captures").itertuples(index=False):
         for source_id in keys.get((c.landing_url, c.request_url), []):
