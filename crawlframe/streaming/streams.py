@@ -9,19 +9,13 @@ restarted query neither loses nor repeats rows. ``drain`` runs a query with an
 
 from __future__ import annotations
 
-import json
 import os
-import sys
 import uuid
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crawlframe.operators.planning import capped_priority
 from crawlframe.operators.fetch import Transport, fetch, http_transport
@@ -35,9 +29,6 @@ from crawlframe.operators.results import (
 from crawlframe.plans.crawl import list_crawl_replay
 from crawlframe.sources.archive import path_exists
 
-# The crawl-tracking state function runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MESSAGE_SCHEMA = ("message_id string, exchange string, routing_key string, priority int, ts timestamp, "
                   "redelivered boolean, body string")
 
@@ -229,184 +220,7 @@ def list_task_stream(spark: SparkSession, source: str, sources: DataFrame, fetch
     return spark.read.parquet(links)
 
 
-# --- crawl tracking ---------------------------------------------------------
-
-PAGE_SCHEMA = ("source_id string, round int, page bigint, status_code int, body string, fetched_at timestamp, "
-               "response_time double, error string")
-
-TRACK_OUTPUT = ("source_id string, round int, total bigint, success bigint, last_fail bigint, "
-                "stop_reason string, stop_page bigint, held_pages bigint, version bigint")
-TRACK_STATE = "crawl string, version bigint"
-
-_EMPTY_MD5 = "d41d8cd98f00b204e9800998ecf8427e"
-
-# Event time without a page after which a crawl's state is dropped.
-IDLE_TIMEOUT_MS = 24 * 3600 * 1000
-
-
-def _better(new: list, old: list) -> bool:
-    """Whether copy ``new`` of a page replaces ``old``: earlier fetch, then lower status (nulls last).
-
-    Copies are ``[fetched_ms, status_code, body_md5]``; a last tie is broken
-    on the body hash, which stands in for the body.
-    """
-    def key(c: list) -> tuple:
-        return (c[0], c[1] is None, c[1] if c[1] is not None else 0, c[2] is None, c[2] or "")
-    return key(new) < key(old)
-
-
-def new_crawl(start: int | None, step: int | None) -> dict:
-    """Counters of a crawl with no page folded yet; ``next`` is the page expected first."""
-    ok = start is not None and step is not None and step > 0
-    return {"next": start if ok else None, "start": start if ok else None, "step": step if ok else None,
-            "prev": _EMPTY_MD5, "total": 0, "latest": None,
-            "success": 0, "last_fail": -1, "stop": None, "pending": {}}
-
-
-def _walk(crawl: dict, page: int, copy: list) -> None:
-    """Apply one page, in page order, to the counters (one failure stops the crawl)."""
-    status, h = copy[1], copy[2]
-    crawl["total"] += 1
-    if status == 200:
-        body_h = h if h is not None else f"null#{page}"
-        crawl["success"] += 1
-        if body_h == crawl["prev"]:
-            crawl["stop"] = [page, "repeated"]
-        crawl["prev"] = body_h
-    else:
-        crawl["last_fail"] = page
-        crawl["stop"] = [page, "failed"]
-
-
-def fold_final_pages(crawl: dict, watermark_ms: int) -> None:
-    """Fold the contiguous run of pages from ``next`` whose copies are final into the counters.
-
-    A copy fetched before the watermark is final: an earlier copy of that
-    page would be later than the watermark allows and is dropped before it
-    reaches the state. Pages are folded only in sequence from the first page,
-    so no page can still arrive before a folded one. After a stop nothing
-    more is kept.
-    """
-    pending = crawl["pending"]
-    while crawl["stop"] is None and crawl["next"] is not None:
-        key = str(crawl["next"])
-        copy = pending.get(key)
-        if copy is None or copy[0] >= watermark_ms:
-            break
-        del pending[key]
-        _walk(crawl, crawl["next"], copy)
-        crawl["next"] += crawl["step"]
-    if crawl["stop"] is not None:
-        crawl["pending"] = {}
-
-
-def crawl_summary(crawl: dict) -> dict:
-    """Counters and stop of a crawl: the folded counters continued over the pending pages in page order."""
-    view = {k: crawl[k] for k in ("prev", "total", "success", "last_fail", "stop")}
-    for page in sorted(crawl["pending"], key=int):
-        if view["stop"] is not None:
-            break
-        _walk(view, int(page), crawl["pending"][page])
-    stop = view["stop"]
-    return dict(total=view["total"], success=view["success"], last_fail=view["last_fail"],
-                stop_reason="exhausted" if stop is None else stop[1], stop_page=None if stop is None else stop[0])
-
-
-def next_wakeup(crawl: dict, watermark_ms: int) -> int:
-    """Event time at which the crawl's state should be visited again.
-
-    That is when the next page to fold becomes final, or, with nothing to
-    fold, a day after its latest page, when the state is dropped.
-    """
-    nxt = crawl["next"]
-    copy = crawl["pending"].get(str(nxt)) if crawl["stop"] is None and nxt is not None else None
-    at = copy[0] if copy is not None else crawl["latest"] + IDLE_TIMEOUT_MS
-    return max(at, watermark_ms) + 1
-
-
-def track_crawl(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a crawl's new pages into its state, fold what became final, and emit its counters.
-
-    The event-time timeout doubles as a wake-up: it fires when the next page
-    to fold becomes final, so a crawl whose pages stopped arriving still
-    shrinks its state, and it drops the state a day after the last page.
-    """
-    source_id, round_ = key
-    crawl, version = (json.loads(state.get[0]), state.get[1]) if state.exists else (None, 0)
-    watermark = state.getCurrentWatermarkMs()
-    for pdf in batches:
-        if crawl is None:
-            first = pdf.iloc[0]
-            crawl = new_crawl(None if pd.isna(first["start"]) else int(first["start"]),
-                              None if pd.isna(first["step"]) else int(first["step"]))
-        for page, status, fetched, h in zip(pdf["page"], pdf["status_code"], pdf["fetched_at"], pdf["body_md5"]):
-            fetched_ms = int(pd.Timestamp(fetched).timestamp() * 1000)
-            crawl["latest"] = max(crawl.get("latest") or fetched_ms, fetched_ms)
-            page = int(page)
-            if crawl["stop"] is not None:
-                continue
-            if crawl["next"] is not None:
-                off_grid = page < crawl["start"] or (page - crawl["start"]) % crawl["step"] != 0
-                if off_grid and crawl["total"] == 0:
-                    # The stored pages do not follow the config's sequence:
-                    # keep every page of this crawl instead of folding.
-                    crawl["next"] = None
-                elif page < crawl["next"]:
-                    continue
-            copy = [fetched_ms, None if pd.isna(status) else int(status), None if h is None or pd.isna(h) else str(h)]
-            old = crawl["pending"].get(str(page))
-            if old is None or _better(copy, old):
-                crawl["pending"][str(page)] = copy
-    if crawl is None:
-        return
-    fold_final_pages(crawl, watermark)
-    version += 1
-    state.update((json.dumps(crawl), version))
-    state.setTimeoutTimestamp(next_wakeup(crawl, watermark))
-    yield pd.DataFrame([{"source_id": source_id, "round": round_, **crawl_summary(crawl),
-                         "held_pages": len(crawl["pending"]), "version": version}])
-
-
-def crawl_tracking_stream(spark: SparkSession, source: str, root: str, sources: DataFrame | None = None,
-                          max_files_per_trigger: int = 1, lateness: timedelta = timedelta(hours=4)) -> DataFrame:
-    """Counters and stop per source and round, kept as keyed state while pages arrive.
-
-    The watermark on ``fetched_at`` allows pages ``lateness`` behind the
-    latest fetch; a crawl with no page for a day of event time times out and
-    its state is dropped. Pages that come later than that are lost, so a replay
-    of stored pages needs the time span of its pages as ``lateness``.
-
-    With ``sources`` (site configs), each page row carries its source's
-    pagination start and step, and a crawl's pages that are final and
-    contiguous from its first page are folded into counters, so its state
-    holds only recent and out-of-order pages and nothing after a stop.
-    Crawls of sources without a config keep every page (fetch time, status,
-    body hash). Each update is emitted with a version and the number of pages
-    the state still holds (under ``root/crawl_state``), and the latest version
-    per crawl is its current state.
-    """
-    stream = read_stream(spark, source, PAGE_SCHEMA, max_files_per_trigger)
-    narrow = (stream.withWatermark("fetched_at", f"{int(lateness.total_seconds())} seconds")
-              .select("source_id", "round", "page", "status_code", "fetched_at", F.md5("body").alias("body_md5")))
-    if sources is not None:
-        paging = sources.select("source_id", F.col("pagination.start").alias("start"),
-                                F.col("pagination.step").alias("step"))
-        narrow = narrow.join(paging, "source_id", "left")
-    else:
-        narrow = narrow.withColumns({"start": F.lit(None).cast("long"), "step": F.lit(None).cast("long")})
-    tracked = narrow.groupBy("source_id", "round").applyInPandasWithState(
-        track_crawl, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out = os.path.join(root, "crawl_state")
-    drain(tracked.writeStream.format("parquet").option("path", out).outputMode("append"),
-          os.path.join(root, "checkpoints", "tracking"))
-    updates = spark.read.parquet(out)
-    latest = updates.groupBy("source_id", "round").agg(F.max_by(F.struct(*[c for c in updates.columns]),
-                                                                "version").alias("s"))
-    return latest.select("s.*").drop("version", "held_pages")
-
-
 __all__ = [
     "read_stream", "drain", "record_stream_read", "record_stream_write", "redelivery_dedup", "result_stream",
-    "write_batch_once", "crawl_summary", "track_crawl", "crawl_tracking_stream", "task_stream",
-    "new_crawl", "fold_final_pages", "next_wakeup",
+    "write_batch_once", "batch_done", "task_stream", "list_task_stream",
 ]

@@ -4,49 +4,56 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframe import jobs
-from crawlframe.operators import results
-from crawlframe.streaming import streams
+from crawlframe.operators import results, stops
+from crawlframe.streaming import streams, tracking
 
 
-def stage(data_dir: str, table: str, folder: str, parts: int, upto: int | None = None) -> None:
+def stage(data_dir: str, table: str, folder: str, parts: int, upto: int | None = None, scale: str = "sf0.01") -> None:
     """Write the table's rows, in file order, as ``parts`` files; only the first ``upto`` of them."""
-    rows = pq.read_table(os.path.join(data_dir, "sf0.01", f"{table}.parquet"))
+    rows = pq.read_table(os.path.join(data_dir, scale, f"{table}.parquet"))
     size = -(-rows.num_rows // parts)
     os.makedirs(folder, exist_ok=True)
     for i in range(parts if upto is None else upto):
         pq.write_table(rows.slice(i * size, size), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def test_crawl_tracking_equals_batch_stats_after_restart(spark, data_dir, scratch_dir):
-    source = os.path.join(scratch_dir, "pages")
-    root = os.path.join(scratch_dir, "tracking")
-    configs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "site_configs.parquet"))
-    stage(data_dir, "page_fetches", source, parts=4, upto=2)
-    streams.crawl_tracking_stream(spark, source, root, configs)
-    stage(data_dir, "page_fetches", source, parts=4)
-    got = streams.crawl_tracking_stream(spark, source, root, configs)
-    want = jobs.crawl_stats(spark, os.path.join(data_dir, "sf0.01"), 1).drop("fail")
+def as_rows(df) -> Counter:
+    return Counter(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_tracking_equals_batch_stats_after_restart(spark, data_dir, scratch_dir, folder):
+    source, root = os.path.join(scratch_dir, "pages"), os.path.join(scratch_dir, "tracking")
+    stage(data_dir, "page_fetches", source, parts=4, upto=2, scale=folder)
+    tracking.crawl_tracking_stream(spark, source, root)
+    stage(data_dir, "page_fetches", source, parts=4, scale=folder)
+    got = tracking.crawl_tracking_stream(spark, source, root)
+    want = jobs.crawl_stats(spark, os.path.join(data_dir, folder), 1).drop("fail")
     assert got.columns == want.columns
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
-    updates = spark.read.parquet(os.path.join(root, "crawl_state"))
-    last = updates.groupBy("source_id", "round").agg(F.max_by("held_pages", "version").alias("held"))
-    held = sum(r.held for r in last.collect())
-    pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "page_fetches.parquet")).count()
-    assert held < pages / 4, (held, pages)
-
-
-def test_crawl_tracking_without_configs_equals_batch_stats(spark, data_dir, scratch_dir):
-    source = os.path.join(scratch_dir, "pages")
-    stage(data_dir, "page_fetches", source, parts=3)
-    got = streams.crawl_tracking_stream(spark, source, os.path.join(scratch_dir, "tracking"))
-    want = jobs.crawl_stats(spark, os.path.join(data_dir, "sf0.01"), 1).drop("fail")
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert as_rows(got) == as_rows(want)
+
+
+def test_crawl_tracking_goes_on_after_idle_days_and_late_pages(spark, scratch_dir):
+    """Made-up pages: a pause of days, a page missing until the end, and a late copy that moves the stop."""
+    source, root = os.path.join(scratch_dir, "pages"), os.path.join(scratch_dir, "tracking")
+
+    def send(*pages):
+        rows = [(s, 0, page, status, body, datetime(2024, 3, day), None, None) for s, page, status, body, day in pages]
+        spark.createDataFrame(rows, tracking.PAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        got = tracking.crawl_tracking_stream(spark, source, root)
+        assert as_rows(got) == as_rows(stops.crawl_stats(spark.read.parquet(source)).drop("fail"))
+        return {r.source_id: (r.total, r.stop_page) for r in got.collect()}
+    assert send(("a", 1, 200, "x", 1), ("a", 2, 200, "y", 1), ("b", 3, 200, "z", 1))["a"] == (2, None)
+    assert send(("a", 3, 200, "z", 9), ("a", 4, 200, "z", 9), ("b", 1, 200, "x", 2)) == {"a": (4, 4), "b": (2, None)}
+    assert send(("a", 2, 500, None, 1), ("b", 2, 404, None, 20)) == {"a": (4, 4), "b": (2, 2)}
+    assert send(("a", 2, 404, None, 20), ("a", 3, 500, None, 2))["a"] == (3, 3)
 
 
 def test_record_stream_read_resumes_without_loss_or_repeat(spark, data_dir, scratch_dir):
