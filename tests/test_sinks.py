@@ -150,3 +150,16 @@ def test_days_and_archive_paths_are_utc_in_any_session_zone(spark, data_dir):
     _, want = duckdb_rows(folder, stats.HOST_CRAWL_HEALTH_SQL)
     assert same_rows(got, want), diff(got, want)
     assert path == "2024/01/31/2/s1_aed1dfbc31703955e64806b799b67645.txt"
+
+
+def test_a_run_repeated_on_a_later_day_stores_no_body_twice(spark, data_dir, scratch_dir):
+    """The first run stops between the archive and the manifest."""
+    folder = os.path.join(data_dir, "sf0.001")
+    first, later = datetime(2024, 4, 1, tzinfo=timezone.utc), datetime(2024, 4, 2, tzinfo=timezone.utc)
+    stored = jobs.archive_pages(spark, folder, now=first, root=scratch_dir).count()
+    manifest = jobs.page_manifest(spark, folder, now=later, root=scratch_dir)
+    bodies = spark.read.parquet(os.path.join(scratch_dir, "archive"))
+    assert bodies.count() == stored > 0
+    read = archive.read_archive(spark, manifest, os.path.join(scratch_dir, "archive"))
+    assert manifest.count() > 0 and read.filter(F.col("body").isNull()).isEmpty()
+    assert manifest.select("filepath").distinct().count() == stored
