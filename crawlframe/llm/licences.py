@@ -30,9 +30,14 @@ NOTICES = {
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0", "SPDX-License-Identifier: Apache-2.0"),
     "MIT": ("Released under the MIT License.", "SPDX-License-Identifier: MIT",
+            "This project is MIT licensed.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    "GPL": ("This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
+    "ISC": ("Released under the ISC License.", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    "GPL": ("GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "Released under the GPLv2.", "Released under the GPLv3.", "Licensed under GPL v2 or later.",
+            "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
     "LGPL": ("Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only",
@@ -42,24 +47,33 @@ NOTICES = {
              "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
              "General Public License as published by the Free Software Foundation"),
     "BSD": ("Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
+            "BSD 2-Clause License", "BSD 3-Clause License", "Released under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause", "This project is BSD licensed.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "CC-BY-SA": ("Licensed under CC BY-SA 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC-BY-ND": ("Licensed under CC BY-ND 4.0.",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    "CC-BY-NC-SA": ("Licensed under CC BY-NC-SA 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    "CC-BY-NC-ND": ("Licensed under CC BY-NC-ND 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "CC0": ("Dedicated to the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all "
             "copyright and related rights to this work."),
     "reserved": ("All rights reserved. No part of this publication may be reproduced without permission.",
-                 "Copyright 2020 Example Press. All rights reserved."),
+                 "Copyright 2020 Example Press. All rights reserved.", "All rights reserved."),
 }
 FAMILIES = (*NOTICES, "unknown")
 UNKNOWN = len(NOTICES)
 # Every notice holds one of these; other paragraphs are not licence text. Line ends and comment marks may part the words.
 MENTION = re.compile(r"licen[sc]e|spdx|copyright|rights\W+reserved|permission\W+is\W+hereby|redistribution\W+and\W+use"
-                     r"|public\W+domain|free\W+software|\bcc0|\bcc\W+by", re.IGNORECASE)
-MENTIONS = ("licen", "spdx", "copyright", "reserved", "hereby", "redistribution", "domain", "software", "cc")
+                     r"|public\W+domain|free\W+software|\bcc0|\bcc\W+by|\bgpl|permission\W+to\W+use", re.IGNORECASE)
+MENTIONS = ("licen", "spdx", "copyright", "reserved", "hereby", "redistribution", "domain", "software", "cc", "gpl", "permission")
 # Lines without letters and digits part paragraphs, so an empty comment line does too.
 BREAK = re.compile(r"\n[\W_]*\n")
 # Comment marks made of letters; other marks are never part of a word.

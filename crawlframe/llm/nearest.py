@@ -16,7 +16,7 @@ result can hold, so a vector that makes up most of the table costs no more than
 
 from __future__ import annotations
 
-from math import acos, pi, sqrt
+from math import pi, sqrt
 from typing import NamedTuple
 
 import numpy as np
