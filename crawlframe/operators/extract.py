@@ -25,6 +25,7 @@ from crawlframe.operators.stops import (
     scan_pages,
     stop_directory,
     stops_from_flags,
+    with_block,
 )
 
 RULE_COLUMNS = ["list_path", "url_path", "params", "postdata"]
@@ -158,7 +159,9 @@ def detail_links(fetches: DataFrame, sources: DataFrame, max_consecutive_failure
 def detail_post_bodies(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     """POST bodies for the items of sources whose detail rule posts fields."""
     posting = sources.filter(posts_details(F.col("list_rule.postdata")))
-    items = explode_items(parse_lists(accepted_pages(fetches, posting)))
+    # Only the pages of these sources are sorted and scanned for their stop.
+    theirs = fetches.join(posting.select("source_id"), "source_id", "left_semi")
+    items = explode_items(parse_lists(accepted_pages(theirs, posting)))
     members = items.withColumn("_members", item_members(F.col("item")))
     return members.select("source_id", "round", "page", "pos",
                           detail_body(F.col("_members"), F.col("postdata")).alias("body"))
@@ -167,7 +170,9 @@ def detail_post_bodies(fetches: DataFrame, sources: DataFrame) -> DataFrame:
 def page_dead_letters(fetches: DataFrame, sources: DataFrame) -> DataFrame:
     """Deduplicated 200 pages of known sources whose body yields no list."""
     pages = dedup_pages(fetches).filter(F.col("status_code").eqNullSafe(200))
-    parsed = parse_lists(attach_rules(pages, sources))
+    # Rules travel through a table with a row per block, so that bodies stay where they are.
+    blocks = with_block(fetches).select(*BLOCK_KEY).distinct().join(rule_columns(sources), "source_id")
+    parsed = parse_lists(pages.join(per_block_side(blocks), BLOCK_KEY))
     return (parsed.filter(F.col("list_error").isNotNull())
             .select(F.lit("page").alias("kind"), "source_id", "round", "page",
                     F.col("list_error").alias("error")))

@@ -262,8 +262,10 @@ def pages_from_total(sources: DataFrame, fetches: DataFrame, page_size: int = 10
     rules = sources.select("source_id", F.col("pagination.start").alias("start"),
                            F.col("pagination.step").alias("step"),
                            F.col("list_rule.list_path").alias("list_path"))
-    firsts = (dedup_pages(fetches).join(rules, "source_id", "inner")
-              .filter((F.col("page") == F.col("start")) & F.col("status_code").eqNullSafe(200)))
+    # Other pages than each crawl's first are left out before any are sorted.
+    first_keys = rules.select("source_id", F.col("start").alias("page"))
+    firsts = (dedup_pages(fetches.join(first_keys, ["source_id", "page"], "left_semi")).join(rules, "source_id", "inner")
+              .filter(F.col("status_code").eqNullSafe(200)))
     doc = F.try_parse_json("body")
     paths = total_paths(F.col("list_path"))
     total = _integer_value(F.coalesce(*[F.try_variant_get(doc, p, "variant") for p in paths]))

@@ -65,8 +65,7 @@ def find_one(df: DataFrame, where: Column, order_by: Sequence[Column]) -> DataFr
 
 
 def count_where(df: DataFrame, where: Column | None = None) -> DataFrame:
-    n = F.count(F.lit(1)) if where is None else F.count_if(holds(where))
-    return df.agg(n.cast("long").alias("n"))
+    return (df if where is None else df.filter(where)).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.operators.results import is_object
+from crawlframe.sources.archive import append_new
 
 _FORM_SCHEMA = "struct<request_params:struct<postdata:map<string,string>,data:map<string,string>>>"
 
@@ -61,11 +62,15 @@ def unreadable_configs(docs: DataFrame) -> DataFrame:
 
 
 def config_import(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write quarantined documents and the normalised sources under ``root``; return the sources."""
-    unreadable_configs(docs).write.mode("append").parquet(os.path.join(root, "quarantine"))
+    """Add quarantined documents and the normalised sources to those under ``root``; return all sources.
+
+    What an earlier import stored is not added again.
+    """
+    append_new(spark, unreadable_configs(docs), os.path.join(root, "quarantine"), ["doc_id", "error"])
     path = os.path.join(root, "sources")
-    normalise_configs(docs).write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    keyed = normalise_configs(docs).withColumn("_digest", F.md5(F.to_json(F.struct("*"))))
+    append_new(spark, keyed, path, ["_digest"])
+    return spark.read.parquet(path).drop("_digest")
 
 
 __all__ = ["normalise_configs", "unreadable_configs", "config_import", "source_id_of"]

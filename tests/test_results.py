@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import os
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe import jobs
 from crawlframe.operators import results
+from tests import crawl_model as model
 
 NOW = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
@@ -102,3 +106,34 @@ def test_extract_fields_literal_and_dotted(spark):
     dotted = {r.task_id: r.p for r in results.extract_fields(res, tasks, dotted=True).select(
         "task_id", F.to_json("parsed_data").alias("p")).collect()}
     assert json.loads(dotted["t1"]) == {"x": 1, "y": None}
+
+
+def test_decoded_and_promoted_results_match_model(spark, data_dir):
+    """Whether payloads are JSON, and the title and price that they promote."""
+    folder = os.path.join(data_dir, "sf0.01")
+
+    def value(text):
+        try:
+            return json.loads(text)
+        except (TypeError, ValueError):
+            return text
+    raw = model.read(folder, "fetch_results")
+    want = Counter((model._nan_to_none(r.task_id), r.data is not None and not isinstance(value(r.data), str)) for r in raw.itertuples(index=False))
+    assert Counter((r.task_id, r.is_json) for r in jobs.decode_results(spark, folder).collect()) == want
+    rules = {r.task_id: r.field_rule for r in model.read(folder, "fetch_tasks").itertuples(index=False)}
+    wanted = Counter()
+    for r in raw.itertuples(index=False):
+        data, rule = value(r.data), dict(rules.get(r.task_id) or ())
+        picked = data.get(rule.get("title")) if r.success and isinstance(data, dict) and "title" in rule else None
+        wanted[(model._nan_to_none(r.task_id), json.dumps(picked) if picked is not None else None)] += 1
+    got = Counter((r.task_id, None if r.t in (None, "null") else json.dumps(json.loads(r.t)))
+                  for r in jobs.promote_parsed(spark, folder).selectExpr("task_id", "to_json(title) as t").collect())
+    assert got == wanted
+
+
+def test_attached_rules_match_model(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rules = model.rules(folder)
+    want = Counter((r.source_id, r.round, r.page, rules[r.source_id]["list_path"], rules[r.source_id]["url_path"])
+                   for r in model.read(folder, "page_fetches").itertuples(index=False) if r.source_id in rules)
+    assert Counter(tuple(r)[:5] for r in jobs.attach_rules(spark, folder).collect()) == want

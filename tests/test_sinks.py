@@ -163,3 +163,20 @@ def test_a_run_repeated_on_a_later_day_stores_no_body_twice(spark, data_dir, scr
     read = archive.read_archive(spark, manifest, os.path.join(scratch_dir, "archive"))
     assert manifest.count() > 0 and read.filter(F.col("body").isNull()).isEmpty()
     assert manifest.select("filepath").distinct().count() == stored
+
+
+def test_ingested_files_and_configs_are_stored_once(spark, data_dir, scratch_dir):
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    for name, content in (("a.json", b"{}"), ("b.txt", "é".encode()), ("c", b"\0"), ("empty.txt", b"")):
+        with open(os.path.join(incoming, name), "wb") as out:
+            out.write(content)
+    want = {("a.json", "application/json", 2, b"{}"), ("b.txt", "text/plain", 2, "é".encode()), ("c", "application/octet-stream", 1, b"\0")}
+    for _ in range(2):
+        rows = files.ingest_files(spark, incoming, scratch_dir).collect()
+        assert len(rows) == 3 and {(r.object_name, r.content_type, r.n_bytes, bytes(r.content)) for r in rows} == want
+    folder = os.path.join(data_dir, "sf0.01")
+    first = jobs.config_import(spark, folder, root=scratch_dir).count()
+    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count()
+    assert jobs.config_import(spark, folder, root=scratch_dir).count() == first > 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() == quarantine > 0
