@@ -102,6 +102,23 @@ def test_listing_changes_match_model(spark, folder, scratch_dir):
     assert got == want
 
 
+def test_round_over_round_matches_model(spark, folder):
+    ruled, links = model.rules(folder), defaultdict(list)
+    for source, round_, _, _, _, url, post in model.detail_links(folder):
+        links[(source, round_)].append(model.md5(url or post))
+    rounds = {key: len(model.walk(pages)["accepted"]) for key, pages in model.crawls(model.dedup_pages(model.read(folder, "page_fetches"))).items()
+              if key[0] in ruled}
+    want = {}
+    for (source, round_), accepted in rounds.items():
+        earlier = sorted(r for s, r in rounds if s == source and r < round_)
+        before = {key for r in earlier for key in links[(source, r)]}
+        want[(source, round_)] = (accepted, len(links[(source, round_)]), earlier[-1] if earlier else None,
+                                  len(links[(source, earlier[-1])]) if earlier else None,
+                                  len(set(links[(source, round_)]) - before - {None}))
+    got = {(r.source_id, r.round): tuple(r)[2:] for r in jobs.round_over_round(spark, folder).collect()}
+    assert got == want and any(v[2] is not None for v in want.values())
+
+
 def test_repaired_rules_match_model(spark, folder, scratch_dir):
     ruled, rounds = model.rules(folder), rounds_of(folder)
     want = {}

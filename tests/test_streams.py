@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlframe import jobs
 from crawlframe.operators import results, stops
+from crawlframe.operators.fetch import Response
 from crawlframe.streaming import streams, tracking
 
 
@@ -113,37 +114,33 @@ def test_result_stream_equals_batch_processing(spark, data_dir, scratch_dir):
     assert done == want
 
 
-def crawl_of(pages: dict) -> dict:
-    crawl = streams.new_crawl(None, None)
-    crawl["pending"] = {str(p): c for p, c in pages.items()}
-    return crawl
-
-
 @pytest.mark.parametrize("pages, want", [
     ({1: [1, 200, "a"], 2: [2, 200, "b"], 3: [3, 200, "b"]}, ("repeated", 3, 3, 3, -1)),
     ({1: [1, 200, "a"], 2: [2, None, None], 3: [3, 200, "c"]}, ("failed", 2, 2, 1, 2)),
     ({0: [1, 200, "d41d8cd98f00b204e9800998ecf8427e"]}, ("repeated", 0, 1, 1, -1)),
-    ({0: [1, 200, None], 1: [2, 200, None]}, ("exhausted", None, 2, 2, -1)),
+    ({0: [1, 200, None], 1: [2, 200, None]}, (None, 1, 2, 2, -1)),
 ])
-def test_crawl_summary_rules(pages, want):
-    s = streams.crawl_summary(crawl_of(pages))
-    assert (s["stop_reason"], s["stop_page"], s["total"], s["success"], s["last_fail"]) == want
-
-
-def test_folding_keeps_only_pages_after_the_final_prefix():
-    crawl = streams.new_crawl(0, 10)
-    crawl["pending"] = {"0": [100, 200, "a"], "10": [200, 200, "b"], "30": [150, 200, "d"], "20": [900, 200, "c"]}
-    before = streams.crawl_summary(crawl)
-    streams.fold_final_pages(crawl, watermark_ms=500)
-    assert sorted(crawl["pending"], key=int) == ["20", "30"]
-    assert crawl["next"] == 20 and crawl["total"] == 2
-    assert streams.crawl_summary(crawl) == before
-    streams.fold_final_pages(crawl, watermark_ms=1000)
-    assert crawl["pending"] == {} and streams.crawl_summary(crawl) == before
-
-
-def test_folding_drops_everything_after_a_stop():
-    crawl = streams.new_crawl(1, 1)
-    crawl["pending"] = {"1": [1, 200, "a"], "2": [2, 404, None], "3": [3, 200, "c"], "4": [9, 200, "d"]}
-    streams.fold_final_pages(crawl, watermark_ms=5)
-    assert crawl["stop"] == [2, "failed"] and crawl["pending"] == {}
+def test_walk_stops_at_repeats_and_failures(pages, want):
+    walk = tracking.Walk()
+    for page, (_, status, body) in pages.items():
+        if walk.reason is None:
+            walk.step(page, status, body)
+    assert (walk.reason, walk.last, walk.total, walk.success, walk.last_fail) == want
+
+
+def test_task_stream_fetches_details_and_crawls_lists(spark, data_dir, scratch_dir):
+    """Made-up messages: one detail page, one source to crawl, and one that is no task."""
+    folder, inbox = os.path.join(data_dir, "sf0.01"), os.path.join(scratch_dir, "in")
+    sources = spark.read.parquet(os.path.join(folder, "site_configs.parquet"))
+    source = jobs.page_requests(spark, folder).filter("method = 'get' and page = 2").orderBy("source_id").first().source_id
+    bodies = ['{"detail_url":"https://site.example/job?id=1"}', f'{{"source_id":"{source}","round":1}}', "hello"]
+    spark.createDataFrame([(str(i), "", "q", None, None, False, b) for i, b in enumerate(bodies)],
+                          streams.MESSAGE_SCHEMA).coalesce(1).write.parquet(inbox)
+
+    def transport(method, url, headers, body, timeout):
+        return Response(200, '{"id":1}' if "site.example" in url else '{"jobs":[]}', None)
+    rows = streams.task_stream(spark, inbox, sources, scratch_dir, transport, wave_size=2).collect()
+    details, pages = [r for r in rows if r.kind == "detail"], sorted((r for r in rows if r.kind == "list"), key=lambda r: r.page)
+    assert [(r.task_key, r.url, r.status_code, r.success, r.data.toPython()) for r in details] == [
+        ("0", "https://site.example/job?id=1", 200, True, {"id": 1})]
+    assert [(r.task_key, r.success, r.error) for r in pages] == [(source, True, None), (source, False, "stop")]
