@@ -8,7 +8,7 @@ import numpy as np
 
 from crawlframe.llm.components import connected_components
 from crawlframe.llm.jaccard_join import keep_one_per_group, similar_documents
-from crawlframe.llm.near_vectors import near_vectors
+from crawlframe.llm.near_vectors import divide, near_vectors
 from crawlframe.llm.repeats import remove_repeats
 from tests.llm.samples import ODD, changed, documents, prose
 
@@ -101,3 +101,26 @@ def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     assert similar_documents(none).count() == remove_repeats(none).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_near_vectors_of_a_large_label_are_found_in_their_cells(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(6000, 32))
+    near = base[:3000] + rng.normal(size=(3000, 32)) * rng.uniform(0.05, 0.3, size=(3000, 1))
+    data = np.concatenate([base, near])
+    assert divide(len(data), 0.97)[0] > 0
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(data)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(vectors, 0.97).collect()}
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.97).sum(axis=1) - 1
+    assert expected.sum() > 2000
+    missed = sum(abs(found[i] - n) for i, n in enumerate(expected))
+    assert missed <= 2 and all(found[i] <= n for i, n in enumerate(expected))
+
+
+def test_repeated_rows_are_no_links_of_themselves(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0), (3, [0.0, 1.0], 0), (3, [0.0, 1.0], 0)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (3, 0, 3, True),
+                                                  (None, 0, None, True)]
