@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators import extract, planning, queues, records, results, state, stats, stops
 from crawlframe.operators import html_items as html
-from crawlframe.plans import crawl, dispatch, listings, reports
+from crawlframe.plans import crawl, dispatch, listings, reports, waves
 from crawlframe.session import run_folder
 from crawlframe.sources import archive, configs, files
 from crawlframe.tables import read_table
@@ -66,6 +66,11 @@ def crawl_stop_pages(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     return stops.crawl_stop_pages(_t(spark, folder, "page_fetches"), n)
 
 
+def usual_pages(spark: SparkSession, folder: str, quantile: float = 0.5) -> DataFrame:
+    """Pages that a crawl of each source usually asks for, to size the first wave of its next one."""
+    return waves.usual_pages(crawl_stop_pages(spark, folder), quantile)
+
+
 def crawl_stats(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     return stops.crawl_stats(_t(spark, folder, "page_fetches"), n)
 

@@ -27,7 +27,7 @@ from crawlframe.operators.planning import (
 )
 from crawlframe.operators.stops import CRAWL_KEY, PAGE_KEY, dedup_pages, with_block
 from crawlframe.plans.crawl import CrawlRun, first_link_pages, list_crawl_replay
-from crawlframe.plans.waves import LinkRule, Responder, crawl_in_waves, stored_responder
+from crawlframe.plans.waves import LinkRule, Responder, crawl_in_waves, stored_responder, usual_pages
 from crawlframe.session import run_folder
 from crawlframe.tables import read_table
 
@@ -137,20 +137,22 @@ def unseen_link_rule(spark: SparkSession, sources: DataFrame, seen: DataFrame, r
 def list_crawl_live(spark: SparkSession, sources: DataFrame, root: str, now: datetime,
                     transport: Transport = http_transport, respond: Responder | None = None, n: int = 1,
                     delay: float = 5.0, wave_size: int = 1, growth: int = 1,
-                    seen: DataFrame | None = None) -> CrawlRun:
+                    seen: DataFrame | None = None, earlier_stops: DataFrame | None = None) -> CrawlRun:
     """Crawl every valid source from its site until it stops, and keep what the crawl yields.
 
     Pages are requested through ``transport``, or answered by ``respond``. Each
     wave asks for the next ``wave_size`` pages of every source; ``delay`` is the
     pause in seconds between two requests to a host. With ``seen`` a source also
-    stops at its first page without an unseen detail link. Archive, manifest,
+    stops at its first page without an unseen detail link. ``earlier_stops``, the
+    stops of earlier rounds, let each source start with a wave of its usual length. Archive, manifest,
     statistics, dead letters and links are written under ``root`` as in
     :func:`crawlframe.plans.crawl.list_crawl_replay`.
     """
     valid = valid_sources(sources)
     pages = crawl_in_waves(spark, valid, respond or live_responder(spark, valid, transport, root, delay), root,
                            wave_size, None, n, growth,
-                           None if seen is None else unseen_link_rule(spark, valid, seen, root), keep_bodies=True)
+                           None if seen is None else unseen_link_rule(spark, valid, seen, root), keep_bodies=True,
+                           first_waves=None if earlier_stops is None else usual_pages(earlier_stops))
     return list_crawl_replay(spark, sources, pages.withColumn("fetched_at", F.lit(now).cast("timestamp")), root, now,
                              n, seen)
 

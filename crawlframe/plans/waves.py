@@ -6,6 +6,8 @@ Each wave therefore requests the next ``wave_size`` pages of every source still
 crawling, all at once, applies the stop rules to the wave with the state
 carried from earlier waves, and drops the sources that stopped. A source asks
 for at most ``wave_size - 1`` pages past its stop; those are never reported.
+Sources crawled before can start with a wave of their usual length instead
+(:func:`usual_pages`), so that most of them end in it with few spare requests.
 
 The per-source state between waves is a small table (one row per live source)
 that is written with each wave's pages, so lineage stays one wave long and a
@@ -51,8 +53,21 @@ def initial_state(sources: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("fail_run"))
 
 
-def wave_requests(live: DataFrame, wave_size: int, max_pages: int | None) -> DataFrame:
-    ks = F.sequence(F.col("next_k"), F.least(F.col("next_k") + wave_size, F.lit(max_pages)) - 1)
+def usual_pages(stops: DataFrame, quantile: float = 0.5) -> DataFrame:
+    """Pages that a crawl of each source asked for in its earlier rounds, at the given quantile.
+
+    Takes the stops of earlier crawls (``source_id`` and ``requested``, one row per
+    round) and returns ``source_id``, ``rounds`` and ``pages``. A higher quantile
+    ends more crawls in their first wave, a lower one asks for fewer pages past the stop.
+    """
+    return (stops.filter(F.col("source_id").isNotNull()).groupBy("source_id")
+            .agg(F.count("requested").alias("rounds"),
+                 F.ceil(F.percentile("requested", F.lit(quantile))).alias("pages"))
+            .filter("rounds > 0"))
+
+
+def wave_requests(live: DataFrame, max_pages: int | None) -> DataFrame:
+    ks = F.sequence(F.col("next_k"), F.least(F.col("next_k") + F.col("wave_size"), F.lit(max_pages)) - 1)
     return (live.select("*", F.explode(ks).alias("k"))
             .withColumn("page", F.col("start") + F.col("k") * F.col("step")))
 
@@ -82,13 +97,15 @@ def flag_wave(wave: DataFrame, n: int) -> DataFrame:
 
 def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder, root: str,
                    wave_size: int = 5, max_pages: int | None = None, max_consecutive_failures: int = 1,
-                   growth: int = 1, new_links: LinkRule | None = None, keep_bodies: bool = False) -> DataFrame:
+                   growth: int = 1, new_links: LinkRule | None = None, keep_bodies: bool = False,
+                   first_waves: DataFrame | None = None) -> DataFrame:
     """Crawl every crawlable source in waves; return one row per requested page up to its stop.
 
     Without ``max_pages`` a crawl ends only at its stop. Each wave asks for
     ``growth`` times as many pages as the one before, up to ``LARGEST_WAVE``.
     With ``new_links`` a 200 page that it does not return stops the crawl too.
-    ``keep_bodies`` adds the responses' bodies to the result.
+    ``keep_bodies`` adds the responses' bodies to the result. ``first_waves``
+    (``source_id``, unique, and ``pages``) sizes the first wave of the sources that it lists.
     """
     if wave_size < 1 or growth < 1 or (max_pages is not None and max_pages < 1):
         raise ValueError("wave_size, growth and max_pages must be at least 1")
@@ -97,11 +114,16 @@ def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder,
     pages_path = os.path.join(root, f"pages-{uuid.uuid4().hex[:8]}")
     key = ["source_id", "round", "page"]
     crawl = Window.partitionBy("source_id", "round")
-    live = initial_state(sources).checkpoint()
+    live = initial_state(sources).withColumn("wave_size", F.lit(wave_size))
+    if first_waves is not None:
+        usual = F.when(F.col("pages").isNotNull(), F.greatest(F.lit(1), F.least("pages", F.lit(LARGEST_WAVE)))).cast("int")
+        live = (live.join(first_waves.select("source_id", "pages"), "source_id", "left")
+                .withColumn("wave_size", F.coalesce(usual, "wave_size")).drop("pages"))
+    live = live.checkpoint()
     size, wave_no = wave_size, 0
     while not live.isEmpty():
         wave_no += 1
-        requests = wave_requests(live, size, max_pages)
+        requests = wave_requests(live, max_pages)
         responses = respond(requests).select(*key, "status_code", "body")
         wave = flag_wave(requests.join(responses, key, "left"), n).withColumn("_stops", F.col("_rep") | F.col("_fail"))
         if new_links is not None:
@@ -125,10 +147,10 @@ def crawl_in_waves(spark: SparkSession, sources: DataFrame, respond: Responder,
                  F.coalesce("_last_ok_h", "prev_h").alias("prev_h"), F.col("_end_run").cast("long").alias("fail_run"))
          .write.parquet(path))
         more = F.lit(True) if max_pages is None else F.col("_last_k") + 1 < max_pages
+        size = max(size, min(size * growth, LARGEST_WAVE))
         live = (spark.read.parquet(path).filter(F.col("_stop_k").isNull() & (F.col("k") == F.col("_last_k")) & more)
                 .select("source_id", "round", "start", "step", (F.col("_last_k") + 1).alias("next_k"), "prev_h",
-                        "fail_run"))
-        size = max(size, min(size * growth, LARGEST_WAVE))
+                        "fail_run", F.lit(size).alias("wave_size")))
     if wave_no == 0:
         return spark.createDataFrame([], "source_id string, round int, page bigint, status_code int, "
                                          "accepted boolean, is_stop boolean" + (", body string" if keep_bodies else ""))
@@ -145,4 +167,4 @@ def stored_responder(stored: DataFrame) -> Responder:
     return respond
 
 
-__all__ = ["crawl_in_waves", "stored_responder", "initial_state", "wave_requests", "flag_wave", "Responder"]
+__all__ = ["crawl_in_waves", "stored_responder", "initial_state", "usual_pages", "wave_requests", "flag_wave", "Responder"]
