@@ -32,6 +32,7 @@ from crawlframe.operators.stops import (
     CRAWL_KEY,
     PageScan,
     dedup_pages,
+    per_block_side,
     scan_pages,
     stats_from_scan,
     stops_from_flags,
@@ -67,7 +68,7 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     # below reads the stored responses again.
     blocks = pages.groupBy(*BLOCK_KEY).agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
     scan = PageScan(pages, blocks)
-    found = stops_from_flags(pages) if seen is None else stops_with_nothing_new(pages, sources, seen)
+    found = stops_from_flags(pages) if seen is None else stops_with_nothing_new(scan, sources, seen)
     stops = found.checkpoint()
 
     accepted = accepted_from_scan(scan, stops, sources)
@@ -96,26 +97,29 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     return CrawlRun(spark.read.parquet(links_path), archive, manifest, stats_path, dead)
 
 
-def page_links(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """Detail keys of every 200 page of a scan, with the source's rule (or none)."""
-    ok = pages.filter(F.col("is_ok")).select(*BLOCK_KEY, "page", "body")
-    ruled = ok.join(rule_columns(sources), "source_id", "left")
-    items = explode_items(parse_lists(ruled))
+def page_links(scan: PageScan, sources: DataFrame) -> DataFrame:
+    """Detail keys of every 200 page of a scan, with the source's rule (or none).
+
+    The rules reach the pages by block, so a large source stays spread over many tasks.
+    """
+    ok = scan.pages.filter(F.col("is_ok")).select(*BLOCK_KEY, "page", "body")
+    rules = scan.blocks.select(*BLOCK_KEY).join(rule_columns(sources), "source_id", "left")
+    items = explode_items(parse_lists(ok.join(per_block_side(rules), BLOCK_KEY)))
     return with_detail_links(items).select(*BLOCK_KEY, "page", "detail_key")
 
 
-def first_link_pages(pages: DataFrame, sources: DataFrame, seen: DataFrame) -> DataFrame:
+def first_link_pages(scan: PageScan, sources: DataFrame, seen: DataFrame) -> DataFrame:
     """Per crawl, each detail key absent from ``seen`` and the first page that yields it."""
-    keys = (page_links(pages, sources).filter(F.col("detail_key").isNotNull())
+    keys = (page_links(scan, sources).filter(F.col("detail_key").isNotNull())
             .join(seen.select("detail_key"), "detail_key", "left_anti"))
     return keys.groupBy("source_id", "round", "detail_key").agg(F.min("page").alias("page"))
 
 
-def stops_with_nothing_new(pages: DataFrame, sources: DataFrame, seen: DataFrame) -> DataFrame:
+def stops_with_nothing_new(scan: PageScan, sources: DataFrame, seen: DataFrame) -> DataFrame:
     """Stops of scanned pages, with 200 pages that bring no unseen link as a third reason."""
-    yielding = (first_link_pages(pages, sources, seen).select("source_id", "round", "page").distinct()
+    yielding = (first_link_pages(scan, sources, seen).select("source_id", "round", "page").distinct()
                 .withColumn("_new", F.lit(True)))
-    narrow = pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")
+    narrow = scan.pages.select(*BLOCK_KEY, "page", "is_ok", "is_repeated", "is_failed", "seq", "ok_before")
     flagged = (narrow.join(yielding, ["source_id", "round", "page"], "left")
                .withColumn("nothing_new", F.col("is_ok") & F.col("_new").isNull()))
     return stops_from_flags(flagged, extra_flag="nothing_new")
@@ -130,7 +134,7 @@ def nothing_new_stop(fetches: DataFrame, sources: DataFrame, seen: DataFrame) ->
     deduplicated once; the links come from the same scan.
     """
     scan = scan_pages(dedup_pages(fetches), 1)
-    stops = stops_with_nothing_new(scan.pages, sources, seen)
+    stops = stops_with_nothing_new(scan, sources, seen)
     return stops.select("source_id", "round", "stop_page", "stop_reason", "accepted")
 
 

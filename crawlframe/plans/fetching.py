@@ -25,7 +25,7 @@ from crawlframe.operators.planning import (
     render_requests,
     valid_sources,
 )
-from crawlframe.operators.stops import CRAWL_KEY, PAGE_KEY, dedup_pages, with_block
+from crawlframe.operators.stops import BLOCK_KEY, CRAWL_KEY, PAGE_KEY, PageScan, dedup_pages, with_block
 from crawlframe.plans.crawl import CrawlRun, first_link_pages, list_crawl_replay
 from crawlframe.plans.waves import LinkRule, Responder, crawl_in_waves, stored_responder, usual_pages
 from crawlframe.session import run_folder
@@ -124,7 +124,8 @@ def unseen_link_rule(spark: SparkSession, sources: DataFrame, seen: DataFrame, r
     waves: list[str] = []
 
     def with_new_links(pages: DataFrame) -> DataFrame:
-        first = first_link_pages(with_block(pages.withColumn("is_ok", F.lit(True))), sources, seen)
+        blocked = with_block(pages.withColumn("is_ok", F.lit(True)))
+        first = first_link_pages(PageScan(blocked, blocked.select(*BLOCK_KEY).distinct()), sources, seen)
         if waves:
             first = first.join(spark.read.parquet(*waves), [*CRAWL_KEY, "detail_key"], "left_anti")
         path = os.path.join(found, str(len(waves)))

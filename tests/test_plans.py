@@ -53,3 +53,11 @@ def test_page_rows_are_never_broadcast(spark, data_dir):
     for block in plan.split("BroadcastExchange")[1:]:
         head = block.split("\n+- ")[0]
         assert "body#" not in head.splitlines()[0]
+
+
+@pytest.mark.parametrize("name", ["nothing_new_stop", "detail_links", "round_over_round"])
+def test_page_bodies_are_shuffled_by_block_only(spark, data_dir, name):
+    plan = static_plan(spark, getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")))
+    lines = plan.splitlines()
+    moved = [line for line, below in zip(lines, lines[1:]) if " Exchange hashpartitioning" in line and "body#" in below]
+    assert moved and all("block#" in line for line in moved), moved
