@@ -92,34 +92,38 @@ def _request_rows(pdf: pd.DataFrame) -> list[dict]:
     return pdf.to_dict("records")
 
 
-def _fetch_host(rows: list[dict], transport: Transport, timeout: float, delay: float,
-                max_attempts: int, backoff: float, success: Callable[[int | None], bool]) -> list[dict]:
-    out = []
-    for i, row in enumerate(rows):
-        if i and delay:
-            time.sleep(delay)
-        url = row.get("url")
-        if not url:
-            out.append({**row, "status_code": None, "body": None, "success": False,
-                        "error": "no_url", "response_time": None, "fetched_epoch": time.time(), "attempt": 0})
-            continue
-        headers = row.get("headers") or {}
-        if isinstance(headers, list):
-            headers = dict(headers)
-        body = row.get("payload")
-        data = body.encode("utf-8") if isinstance(body, str) else None
-        for attempt in range(1, max_attempts + 1):
-            started = time.time()
-            resp = transport(row.get("method") or ("post" if data else "get"), url, headers, data, timeout)
-            elapsed = time.time() - started
-            ok = success(resp.status_code)
-            out.append({**row, "status_code": resp.status_code, "body": resp.text, "success": ok,
-                        "error": None if ok else (resp.error or f"status {resp.status_code}"),
-                        "response_time": elapsed, "fetched_epoch": started, "attempt": attempt})
-            if ok or attempt == max_attempts:
-                break
-            time.sleep(backoff * attempt)
-    return out
+def _answer(row: dict, attempt: int, transport: Transport, timeout: float,
+            success: Callable[[int | None], bool]) -> dict:
+    """One request and its response; a row without a URL gets an error and no request."""
+    url = row.get("url")
+    if not url:
+        return {**row, "status_code": None, "body": None, "success": False,
+                "error": "no_url", "response_time": None, "fetched_epoch": time.time(), "attempt": 0}
+    headers = row.get("headers") or {}
+    if isinstance(headers, list):
+        headers = dict(headers)
+    body = row.get("payload")
+    data = body.encode("utf-8") if isinstance(body, str) else None
+    started = time.time()
+    resp = transport(row.get("method") or ("post" if data else "get"), url, headers, data, timeout)
+    elapsed = time.time() - started
+    ok = success(resp.status_code)
+    return {**row, "status_code": resp.status_code, "body": resp.text, "success": ok,
+            "error": None if ok else (resp.error or f"status {resp.status_code}"),
+            "response_time": elapsed, "fetched_epoch": started, "attempt": attempt}
+
+
+def _fetch_host(waiting: list[tuple[dict, float]], attempt: int, delay: float,
+                answer: Callable[[dict, int], dict]) -> tuple[list[dict], list[tuple[dict, float]]]:
+    """One attempt at each request to a host, none before its time; also the failed ones, with the time each ended."""
+    out, failed = [], []
+    for i, (row, due) in enumerate(waiting):
+        pause = delay if i or attempt > 1 else 0.0
+        time.sleep(max(0.0, pause, due - time.monotonic()))
+        out.append(answer(row, attempt))
+        if not out[-1]["success"] and out[-1]["attempt"]:
+            failed.append((row, time.monotonic()))
+    return out, failed
 
 
 def fetch(requests: DataFrame, transport: Transport = http_transport, timeout: float = 10.0,
@@ -131,25 +135,35 @@ def fetch(requests: DataFrame, transport: Transport = http_transport, timeout: f
     ``requests`` needs ``host``, ``method``, ``url``, ``headers`` (map) and
     ``payload`` (encoded body text or null) and may carry any key columns,
     which are passed through. ``success`` decides from the status code
-    (default: below 400). Attempts stop at the first success; between
-    attempts the task waits ``backoff * attempt`` seconds, and between two
-    requests to one host ``delay`` seconds.
+    (default: below 400). Attempts stop at the first success. A failed request
+    is tried again ``backoff * attempt`` seconds later at the earliest; other
+    requests go on meanwhile, so that a task waits once per attempt, not once per
+    failure. Between two requests to one host the task waits ``delay`` seconds.
     """
     ok = success or (lambda s: s is not None and s < 400)
     in_fields = [f for f in requests.schema.fields]
     schema = StructType(in_fields + [f for f in RESPONSE_FIELDS if f.name not in requests.columns])
 
+    def answer(row: dict, attempt: int) -> dict:
+        return _answer(row, attempt, transport, timeout, ok)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One Arrow batch of requests at a time, so a task holds the response
         # bodies of one batch, not of its whole partition.
         with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             for pdf in batches:
-                by_host: dict[str, list[dict]] = {}
+                by_host: dict[str, list[tuple[dict, float]]] = {}
                 for r in _request_rows(pdf):
-                    by_host.setdefault(r.get("host") or "", []).append(r)
-                done = pool.map(lambda rs: _fetch_host(rs, transport, timeout, delay, max_attempts, backoff, ok),
-                                by_host.values())
-                frame = pd.DataFrame([r for chunk in done for r in chunk], columns=[f.name for f in schema.fields])
+                    by_host.setdefault(r.get("host") or "", []).append((r, 0.0))
+                hosts, responses = list(by_host.values()), []
+                for attempt in range(1, max_attempts + 1):
+                    hosts_left = []
+                    for out, failed in pool.map(lambda rs: _fetch_host(rs, attempt, delay, answer), hosts):
+                        responses += out
+                        if failed:
+                            hosts_left.append([(r, ended + backoff * attempt) for r, ended in failed])
+                    hosts = hosts_left
+                frame = pd.DataFrame(responses, columns=[f.name for f in schema.fields])
                 for f in schema.fields:
                     if isinstance(f.dataType, (IntegerType, LongType)):
                         frame[f.name] = frame[f.name].astype("Int64")

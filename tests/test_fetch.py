@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from crawlframe.operators.fetch import Response
+from crawlframe.operators.fetch import Response, fetch
 from crawlframe.plans import fetching
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,3 +68,15 @@ def test_retry_stops_at_expected_status(spark, data_dir, scratch_dir):
                                         backoff=0.0, root=os.path.join(scratch_dir, "b"))
     assert failing.filter(F.col("success")).count() == 0
     assert failing.filter(F.col("attempt") > 2).count() == 0
+
+
+def test_failed_requests_wait_for_their_next_attempt_together(spark):
+    requests = spark.range(60).select(
+        "id", F.lit("made-up.example").alias("host"), F.lit("get").alias("method"),
+        F.format_string("https://made-up.example/missing/%d", "id").alias("url"),
+        F.create_map(F.lit("Accept"), F.lit("*/*")).alias("headers"), F.lit(None).cast("string").alias("payload"))
+    rows = fetch(requests, echo_transport, max_attempts=3, backoff=0.5, partitions=1).collect()
+    times = {(r.id, r.attempt): r.fetched_epoch for r in rows}
+    assert len(rows) == len(times) == 180
+    assert all(times[i, 2] - times[i, 1] >= 0.49 and times[i, 3] - times[i, 2] >= 0.99 for i in range(60))
+    assert max(times.values()) - min(times.values()) < 15  # one after another, the waits would take 90 seconds
