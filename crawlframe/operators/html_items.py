@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from crawlframe.operators.extract import resolve_url
 
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
 NO_TEXT = ("script", "style")
 
+# Links that a task gathers before it hands them on.
+LINKS_AT_ONCE = 5000
+
 
 class LinkScanner(HTMLParser):
     """Collects ``(href, title)`` of every link of a page, in text order.
@@ -61,18 +65,32 @@ class LinkScanner(HTMLParser):
             self.parts.append(data)
 
 
-def links_of(html: str | None) -> list[dict[str, str]]:
-    """Links of one page; none for a missing page."""
+def links_of(html: str | None) -> list[tuple[str, str]]:
+    """``(href, title)`` of the links of one page; none for a missing page."""
     scanner = LinkScanner()
     scanner.feed(html or "")
     scanner.close()
     scanner.finish()
-    return [{"href": href, "title": title} for href, title in scanner.links]
+    return scanner.links
+
 
+def page_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per link of every page, handed on whenever ``LINKS_AT_ONCE`` have been found."""
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-@F.pandas_udf(ArrayType(StructType().add("href", "string").add("title", "string")))
-def page_links(pages: pd.Series) -> pd.Series:
-    return pages.map(links_of)
+    for batch in batches:
+        schema = pa.schema([batch.schema.field("page_id"), ("url", pa.string()), ("pos", pa.int32()),
+                            ("title", pa.string()), ("href", pa.string())])
+        found: list[tuple] = []
+        for page_id, url, html in zip(*batch.columns):
+            page = page_id.as_py(), url.as_py()
+            found += [(*page, pos, title, href) for pos, (href, title) in enumerate(links_of(html.as_py()))]
+            if len(found) >= LINKS_AT_ONCE:
+                yield rows(found)
+                found = []
+        if found:
+            yield rows(found)
 
 
 def html_items(pages: DataFrame) -> DataFrame:
@@ -81,11 +99,12 @@ def html_items(pages: DataFrame) -> DataFrame:
     Links are made absolute against the page's ``url`` where that is absolute
     itself. Titles hold the visible text inside the link with single spaces.
     """
-    found = pages.select("page_id", "url", page_links("html").alias("links")).select(
-        "page_id", "url", F.posexplode("links").alias("pos", "link"))
-    href = F.col("link.href")
+    schema = StructType([pages.schema["page_id"]]).add("url", "string").add("pos", "integer").add("title", "string").add(
+        "href", "string")
+    found = pages.select("page_id", "url", "html").mapInArrow(page_links, schema)
+    href = F.col("href")
     url = F.when(F.coalesce(F.col("url").rlike(ABSOLUTE), F.lit(False)), resolve_url(F.col("url"), href)).otherwise(href)
-    return found.select("page_id", "pos", F.col("link.title").alias("title"), url.alias("detail_url"))
+    return found.select("page_id", "pos", "title", url.alias("detail_url"))
 
 
 __all__ = ["html_items", "links_of"]

@@ -7,11 +7,12 @@ import json
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crawlframe import jobs
-from crawlframe.operators.html_items import html_items
+from crawlframe.operators.html_items import html_items, page_links
 from crawlframe.operators.queues import topic_routing
 from crawlframe.streaming.retries import message_retry_stream
 from tests import crawl_model as model
@@ -134,3 +135,10 @@ def test_html_items_hold_the_links_of_html_links(spark, folder):
     links = {(r.page_id, r.detail_url) for r in jobs.html_links(spark, folder).collect() if r.detail_url}
     assert len(found & links) > 0.5 * len(links) > 0
     assert json.dumps(sorted(found)[0])
+
+
+def test_links_leave_the_scanner_in_small_batches():
+    pages = pa.record_batch({"page_id": list(range(300)), "url": ["https://site.example"] * 300,
+                             "html": ["<a href=x>made up</a>" * 100] * 300})
+    sizes = [found.num_rows for found in page_links(iter([pages]))]
+    assert sum(sizes) == 30_000 and max(sizes) <= 5_100
