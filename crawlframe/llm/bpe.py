@@ -29,7 +29,7 @@ NEVER = float("inf")
 NO_RANK = np.iinfo(np.int32).max
 LONG_WORD = 200
 ROWS_AT_ONCE = 8192
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 def merge_parts(parts: list[str], rank: Callable[[str, str], float]) -> list[str]:
@@ -96,7 +96,9 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.token_of = {i: t for t, i in (self.vocab | self.special).items()}
+        # Chunks met since the last change of generation, and those of the generation before.
         self.known: dict[bytes, tuple[bytes, str]] = {}
+        self.older: dict[bytes, tuple[bytes, str]] = {}
         # Pairs of ids in ascending order, with the rank of each, for lookups of many pairs at once.
         keys = np.array([self.vocab[a] << 32 | self.vocab[b] for a, b in pairs], dtype=np.int64)
         self.pair_ranks = np.argsort(keys).astype(np.int32)
@@ -116,8 +118,10 @@ class WordEncoder:
                 words += [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(clean)]
         return words
 
-    def symbols(self, word: str) -> list[str]:
-        return [s for s in (*word[:-1], word[-1] + self.suffix) if s in self.vocab]
+    def symbols(self, word: str) -> list[int]:
+        """Ids of a word's symbols; those outside the vocabulary are left out."""
+        found = [*map(self.vocab.get, word[:-1]), self.vocab.get(word[-1] + self.suffix)]
+        return [i for i in found if i is not None] if None in found else found
 
     def rank_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
@@ -151,11 +155,11 @@ class WordEncoder:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of distinct words, merged in blocks of similar length; long runs one by one."""
         found: dict[str, bytes] = {}
-        short: list[tuple[str, list[str]]] = []
+        short: list[tuple[str, list[int]]] = []
         for word in words:
             symbols = self.symbols(word)
             if len(symbols) > LONG_WORD:
-                merged = merge_parts(symbols, lambda a, b: self.ranks.get((a, b), NEVER))
+                merged = merge_parts([self.token_of[i] for i in symbols], lambda a, b: self.ranks.get((a, b), NEVER))
                 found[word] = np.array([self.vocab[p] for p in merged], dtype="<u4").tobytes()
             else:
                 short.append((word, symbols))
@@ -165,7 +169,7 @@ class WordEncoder:
             width = max(2, len(block[-1][1]) + 1)
             parts = np.full((len(block), width), -1, dtype=np.int64)
             sizes = np.array([len(symbols) for _, symbols in block])
-            parts[np.arange(width) < sizes[:, None]] = [self.vocab[s] for _, symbols in block for s in symbols]
+            parts[np.arange(width) < sizes[:, None]] = [i for _, symbols in block for i in symbols]
             merged = self.merge_rows(parts)
             kept = merged >= 0
             ends = np.cumsum(kept.sum(axis=1)) * 4
@@ -179,19 +183,24 @@ class WordEncoder:
         """Ids and decoded text of chunks not seen before."""
         split = {chunk: self.words_of(chunk.decode()) for chunk in chunks}
         ids = self.encode_words(list({w for words in split.values() for w in words if isinstance(w, str)}))
-        out = {}
+        out, token_of = {}, self.token_of.__getitem__
         for chunk, words in split.items():
-            data = b"".join([ids[w] if isinstance(w, str) else w.to_bytes(4, "little") for w in words])
-            out[chunk] = data, " ".join([self.token_of[i] for i in memoryview(data).cast("I")])
+            if len(words) == 1 and isinstance(words[0], str):
+                data = ids[words[0]]
+            else:
+                data = b"".join([ids[w] if isinstance(w, str) else w.to_bytes(4, "little") for w in words])
+            out[chunk] = data, " ".join(map(token_of, memoryview(data).cast("I")))
         return out
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[str]]:
         """Ids of each text as little-endian unsigned 32-bit integers, and the text they decode to."""
         chunked = [(text or "").encode().split() for text in texts]
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        known |= self.learn({chunk for chunks in chunked for chunk in chunks if chunk not in known})
+        if len(self.known) >= CACHED_WORDS // 2:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        fresh = {chunk for chunks in chunked for chunk in chunks if chunk not in known}
+        known |= {chunk: older[chunk] for chunk in fresh if chunk in older}
+        known |= self.learn({chunk for chunk in fresh if chunk not in older})
         found = [[pair for chunk in chunks if (pair := known[chunk])[0]] for chunks in chunked]
         for chunk in [c for chunks in chunked if len(chunks) < 64 for c in chunks if len(c) > LONG_WORD]:
             known.pop(chunk, None)

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from crawlframe.llm import bpe
 from crawlframe.llm.bpe import encode_documents, merge_long, merge_parts
 from crawlframe.llm.token_counts import count_tokens, prefix_token_counts, truncate_to_budget
 from tests.llm.samples import ODD, documents
@@ -28,6 +29,20 @@ def test_encoding_and_decoding_match_the_library(spark):
         assert found[i * 3 + 1].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_frequent_words_are_merged_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 8)
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe.WordEncoder(f.read())
+    learned, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda chunks: learned.extend(chunks) or learn(chunks))
+    first = encoder.encode(["often madeup0"])
+    for i in range(1, 40):
+        encoder.encode([f"often madeup{i}"])
+    assert learned.count(b"often") == 1 and len(learned) == 41
+    assert len(encoder.known) + len(encoder.older) <= 10
+    assert encoder.encode(["often madeup0"]) == first
+
+
 def test_scans_and_heap_merge_alike():
     ranks = {("a", "b"): 3, ("ab", "a"): 1, ("b", "a"): 2, ("a", "a"): 0, ("aa", "b"): 5}
     for text in ("abaab" * 3, "aaaa", "b", "bababa", "aab" * 9):
