@@ -72,6 +72,25 @@ def test_json_values_are_cast_where_they_can_be(spark, scratch_dir):
     assert [r.b and r.b.c for r in rows] == [1, 2, None, None, None]
 
 
+def test_one_json_array_is_divided_among_tasks(spark, scratch_dir):
+    ids = ['{"k":  "}]{[\\\\\\"", "n": 1.50, "l": [{}, [1,\n 2]]}', '"a, {b\\\\"', "null", '{"é": {}}']
+    path = os.path.join(scratch_dir, "in.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("[" + ", ".join(f'{{"o": {{"id": {i}}}, "id": {ids[i % 4]}, "n": {i}}}' for i in range(200)) + "]\n")
+    sizes = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        found = import_json(spark, path, "id string, n int")
+        assert found.rdd.getNumPartitions() > 1
+        texts = [ids[0], "a, {b\\", None, ids[3]]
+        assert {r.n: r.id for r in found.collect()} == {i: texts[i % 4] for i in range(200)}
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+
+
 def test_late_messages_are_kept_once(spark, scratch_dir):
     source = os.path.join(scratch_dir, "messages")
     for day, ids in ((20, ["a", "b"]), (1, ["c", "c", "a"]), (21, ["d"])):
