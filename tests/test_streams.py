@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import datetime
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,58 @@ def test_crawl_tracking_goes_on_after_idle_days_and_late_pages(spark, scratch_di
     assert send(("a", 2, 404, None, 20), ("a", 3, 500, None, 2))["a"] == (3, 3)
 
 
+class CountedState(dict):
+    """Stands for a tracker's state, and counts how often it is read or written."""
+
+    accesses = 0
+
+    def getMapState(self, *_):
+        return self
+
+    def getValueState(self, *_):
+        return CountedState()
+
+    def exists(self):
+        return "value" in self
+
+    def get(self):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+    def containsKey(self, key):
+        self.accesses += 1
+        return key in self
+
+    def getValue(self, key):
+        self.accesses += 1
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.accesses += 1
+        self[key] = value
+
+    def iterator(self):
+        return iter(self.items())
+
+
+def test_long_crawls_need_few_accesses_to_their_state():
+    """Made-up pages: 5,000 that all differ, then a late failure of page 2,500."""
+    tracker, state = tracking.CrawlTracker(), CountedState()
+    tracker.init(state)
+
+    def send(*rows):
+        arrived = pd.DataFrame(rows, columns=["page", "fetched", "status_code", "body_md5"])
+        return next(tracker.handleInputRows(("a", 0), iter([arrived]), None)).iloc[0]
+    for first in (0, 2500):
+        last = send(*((page, 9, 200, str(page)) for page in range(first, first + 2500)))
+    assert (last.total, last.stop_reason) == (5000, "exhausted")
+    late = send((2500, 1, 404, None))
+    assert (late.total, late.success, late.stop_page, late.stop_reason) == (2501, 2500, 2500, "failed")
+    assert state.accesses < 50
+
+
 def test_record_stream_read_resumes_without_loss_or_repeat(spark, data_dir, scratch_dir):
     source = os.path.join(scratch_dir, "messages")
     root = os.path.join(scratch_dir, "read")
