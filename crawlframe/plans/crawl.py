@@ -3,8 +3,8 @@
 ``list_crawl_replay`` is the batch form of a paginated list crawl: it scans
 each source's stored pages once, cuts every crawl at its stop, and from that
 single scan writes the archive, the manifest, the statistics and the dead
-letters, and returns the detail links. The scanned pages are checkpointed so
-the outputs do not each recompute the scan.
+letters, and returns the detail links. The scanned pages and the accepted ones
+are checkpointed, so the outputs do not each recompute the scan or its join.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.operators.extract import (
     LINK_COLUMNS,
+    RULE_COLUMNS,
     accepted_from_scan,
     explode_items,
     parse_lists,
@@ -61,39 +62,46 @@ def list_crawl_replay(spark: SparkSession, sources: DataFrame, fetches: DataFram
     archive, manifest or dead-letter row twice. With ``seen`` a crawl also stops
     at its first 200 page without an unseen detail link.
     """
-    known = fetches.join(sources.select("source_id"), "source_id", "left_semi")
-    scan = scan_pages(dedup_pages(known), max_consecutive_failures)
+    scan = scan_pages(dedup_pages(fetches), max_consecutive_failures)
     pages = scan.pages.checkpoint()
     # The block directory comes from the checkpointed pages, so no output
     # below reads the stored responses again.
     blocks = pages.groupBy(*BLOCK_KEY).agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
     scan = PageScan(pages, blocks)
     found = stops_from_flags(pages) if seen is None else stops_with_nothing_new(scan, sources, seen)
-    stops = found.checkpoint()
-
-    accepted = accepted_from_scan(scan, stops, sources)
+    # Every output starts from the stops, so pages of other sources drop out here,
+    # without a join of all bodies on the source, which would put a large one in one task.
+    stops = found.join(sources.select("source_id"), "source_id", "left_semi").checkpoint()
+
+    # The bodies are joined with their stops and rules once, for all outputs
+    # below. Parsing takes long for its bytes, so the pages stay spread over all
+    # shuffle partitions here, which adaptive execution would merge by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = pages.select(*BLOCK_KEY, "page", "is_ok", "body").repartition(tasks, *BLOCK_KEY)
+    accepted = (accepted_from_scan(PageScan(spread, blocks), stops, sources)
+                .select("source_id", "round", "page", "body", *RULE_COLUMNS).checkpoint())
     archive = write_archive(spark, accepted, root, now)
     manifest = write_manifest(spark, accepted, root, now)
 
     stats_path = os.path.join(root, "stats")
     append_new(spark, stats_from_scan(scan, stops), stats_path, list(CRAWL_KEY))
 
-    # Bodies are parsed once; the parsed lists serve both the dead letters and
-    # the links, and are dropped when both are written. A lost cached block is
-    # recomputed from the checkpointed pages.
-    parsed = (parse_lists(accepted)
-              .select("source_id", "round", "page", "list_error", "items", "url_path", "params", "postdata")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Bodies are parsed once: the rows hold each link, and one row without a
+    # position for a page that has none. They serve both the dead letters and the
+    # links, and are dropped when both are written.
+    items = parse_lists(accepted).select("source_id", "round", "page", "list_error", "url_path", "params", "postdata",
+                                         F.posexplode_outer("items").alias("pos", "item"))
+    rows = with_detail_links(items).select(*LINK_COLUMNS, "list_error").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad_pages = (parsed.filter(F.col("list_error").isNotNull())
+        bad_pages = (rows.filter(F.col("list_error").isNotNull())
                      .select(F.lit("page").alias("kind"), "source_id", "round", "page",
                              F.col("list_error").alias("error")))
         dead = write_dead_letters(spark, source_rejects(sources).unionByName(bad_pages), root)
         links_path = os.path.join(root, "links")
-        links = with_detail_links(explode_items(parsed)).select(*LINK_COLUMNS)
+        links = rows.filter(F.col("pos").isNotNull()).select(*LINK_COLUMNS)
         append_new(spark, links, links_path, ["source_id", "round", "page", "pos"])
     finally:
-        parsed.unpersist()
+        rows.unpersist()
     return CrawlRun(spark.read.parquet(links_path), archive, manifest, stats_path, dead)
 
 

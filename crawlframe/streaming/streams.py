@@ -184,15 +184,30 @@ def task_stream(spark: SparkSession, source: str, sources: DataFrame, root: str,
 
 def list_tasks(messages: DataFrame) -> DataFrame:
     """Source and round named by each message whose body is a list task; other messages are left out."""
-    doc = F.try_parse_json("body")
 
     def member(name: str, kind: str, dtype: str) -> Column:
-        value = F.try_variant_get(doc, f"$.{name}", "variant")
+        value = F.try_variant_get("doc", f"$.{name}", "variant")
         return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", dtype)).alias(name)
-    return (messages.select(member("source_id", "STRING", "string"), member("round", "BIGINT", "int"))
+    # A filter on plain columns would move below them and parse each body several times; it stays above ``inline``.
+    named = F.inline(F.array(F.struct(member("source_id", "STRING", "string"), member("round", "BIGINT", "int"))))
+    return (messages.select(F.try_parse_json("body").alias("doc")).select(named)
             .filter(F.col("source_id").isNotNull() & F.col("round").isNotNull()).distinct())
 
 
+# So many tasks of a micro-batch are sent to every executor at most, about 100 bytes each.
+MAX_BROADCAST_TASKS = 1_000_000
+
+
+def pages_of_tasks(fetches: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Stored pages of the crawls that the tasks name.
+
+    The tasks go to the pages, since otherwise each micro-batch would shuffle
+    every stored body. Only for very many tasks is the join left to Spark.
+    """
+    few = tasks.count() <= MAX_BROADCAST_TASKS
+    return fetches.join(F.broadcast(tasks) if few else tasks, ["source_id", "round"], "left_semi")
+
+
 def list_task_stream(spark: SparkSession, source: str, sources: DataFrame, fetches: DataFrame, root: str,
                      now: datetime, max_files_per_trigger: int = 1) -> DataFrame:
     """Crawl the source and round that each arriving list task names, over stored responses.
@@ -210,7 +225,7 @@ def list_task_stream(spark: SparkSession, source: str, sources: DataFrame, fetch
         tasks = tasks.checkpoint()
         if tasks.isEmpty() and path_exists(session, links):
             return
-        wanted = fetches.join(tasks, ["source_id", "round"], "left_semi")
+        wanted = pages_of_tasks(fetches, tasks)
         named = sources.join(tasks.select("source_id").distinct(), "source_id", "left_semi")
         list_crawl_replay(session, named, wanted, root, now)
         tasks.write.mode("append").parquet(finished)

@@ -175,3 +175,33 @@ def test_list_tasks_are_crawled_once(spark, folder, scratch_dir):
     want = jobs.list_crawl_replay(spark, folder).join(streams.list_tasks(messages), ["source_id", "round"], "left_semi")
     want = want.select(*got.columns)
     assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+# Pages made up for the tests below.
+PAGES = [(s, 1, p, 200, '{"list": [{"id": %d}]}' % p, NOW) for s in ("a", "b", "c") for p in (1, 2)]
+PAGE_SCHEMA = "source_id string, round int, page bigint, status_code int, body string, fetched_at timestamp"
+
+
+def test_stored_bodies_are_not_shuffled_to_find_the_pages_of_tasks(spark):
+    fetches = spark.createDataFrame(PAGES, PAGE_SCHEMA)
+    tasks = spark.createDataFrame([("a", 1), ("c", 1), ("c", 2)], "source_id string, round int").checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tasks that Spark takes to be large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = streams.pages_of_tasks(fetches, tasks)
+        plan = pages._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert Counter(r.source_id for r in pages.collect()) == {"a": 2, "c": 2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pages_without_a_config_leave_nothing_in_a_replay(spark, folder, scratch_dir):
+    schema = spark.read.parquet(f"{folder}/site_configs.parquet").schema
+    rule = {"list_path": "list", "url_path": "http://b.example/item", "params": [{"key": "id", "value": "id"}]}
+    sources = spark.createDataFrame([{"source_id": "b", "round": 1, "list_rule": rule}], schema)
+    run = fetching.list_crawl_replay(spark, sources, spark.createDataFrame(PAGES, PAGE_SCHEMA), scratch_dir, NOW)
+    assert [r.source_id for r in spark.read.parquet(run.stats).collect()] == ["b"]
+    assert [r.source_id for r in spark.read.parquet(run.manifest).collect()] == ["b", "b"]
+    assert {(r.source_id, r.detail_url) for r in run.links.collect()} == {("b", f"http://b.example/item?id={p}") for p in (1, 2)}
